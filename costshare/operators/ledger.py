@@ -63,3 +63,20 @@ def distinct_groups(billing: DataFrame) -> DataFrame:
 def compact_ledger(ledger: DataFrame) -> DataFrame:
     """One row per key of a ledger that received appended snapshots."""
     return latest_per_key(ledger, LEDGER_KEYS, [VERSION, COST], LEDGER_COLUMNS)
+
+
+def refresh_totals(stored_totals: DataFrame, stored_ledger: DataFrame, batch: DataFrame) -> DataFrame:
+    """Recompute totals of the groups in ``batch`` from their merged history.
+
+    ``batch`` holds ledger rows (day, group, cost, version). Only the touched
+    groups' stored ledger rows are read back (a semi join, which prunes a
+    group-partitioned table); each touched group's total comes from its
+    merged ledger, and every other stored total is kept once.
+    """
+    rows = batch.filter(F.col(GROUP).isNotNull()).select(*LEDGER_COLUMNS)
+    touched = rows.select(GROUP).distinct()
+    history = stored_ledger.select(*LEDGER_COLUMNS).join(touched, GROUP, "left_semi")
+    merged = latest_per_key(history.unionByName(rows), LEDGER_KEYS, [VERSION, COST], LEDGER_COLUMNS)
+    fresh = group_totals(merged)
+    kept = stored_totals.select(GROUP, TOTAL).join(touched, GROUP, "left_anti").distinct()
+    return fresh.unionByName(kept)

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import datetime as dt
+
+from costshare.functions.versions import billing_version, rule_version
 from costshare.operators import allocation as alloc
 from costshare.operators.ledger import group_totals, ledger_from_billing
+from costshare.operators.reports import month_totals
 from costshare.operators.rules import current_rules
+from costshare.plans.common_sql import ALLOCATION_CTE, LEDGER_CTE, RULES_CTE
+from costshare.schemas import GROUP, SOURCE_FILE, TOTAL
 from costshare.session import new_run_dir
 from costshare.sources.tables import read_table, write_table
 
@@ -46,34 +52,181 @@ def cost_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(allocation_report(spark, tables_dir), path, mode="overwrite")
 
 
-COST_ALLOCATION_SQL = """
-WITH billing AS (
-  SELECT servicePeriodEndDate, resourceGroupName, costInBillingCurrency, source_file,
-         TRY_CAST(try_strptime(regexp_extract(source_file, '-Billing-Report-(\\d{8})\\.csv', 1), '%Y%m%d') AS DATE) AS v
-  FROM billing_lines WHERE resourceGroupName IS NOT NULL
-), ledger AS (
-  SELECT *, row_number() OVER (PARTITION BY servicePeriodEndDate, resourceGroupName
-      ORDER BY v DESC NULLS LAST, source_file DESC NULLS LAST, costInBillingCurrency DESC NULLS LAST) AS rn
-  FROM billing
-), totals AS (
-  SELECT resourceGroupName, sum(costInBillingCurrency) AS TotalBilling FROM ledger WHERE rn = 1 GROUP BY 1
-), pieces AS (
-  SELECT subscription_name, resource_group, resource_name, value_stream, source_file,
-         unnest(string_split(projects, ';')) AS piece,
-         CASE WHEN allocation_pct = 'Equal' THEN 100.0::DOUBLE / len(string_split(projects, ';'))
-              ELSE TRY_CAST(allocation_pct AS DOUBLE) END AS share,
-         TRY_CAST(try_strptime(regexp_extract(source_file, '(\\d{8})-Project-Allocation\\.csv', 1), '%Y%m%d') AS DATE) AS v
-  FROM allocation_rules WHERE projects IS NOT NULL
-), expanded AS (
-  SELECT * EXCLUDE (piece), trim(piece, ' ') AS project FROM pieces
-), rules AS (
-  SELECT *, row_number() OVER (PARTITION BY resource_group, project
-      ORDER BY v DESC NULLS LAST, share DESC NULLS LAST, source_file DESC NULLS LAST,
-               subscription_name DESC NULLS LAST, resource_name DESC NULLS LAST, value_stream DESC NULLS LAST) AS rn
-  FROM expanded
+COST_ALLOCATION_SQL = "WITH " + ALLOCATION_CTE + " SELECT * FROM report"
+
+# Date of the earlier allocation report that allocation_change compares with.
+COMPARISON_DATE = dt.date(2025, 4, 1)
+
+
+def allocation_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = COMPARISON_DATE) -> DataFrame:
+    """The allocation report from files versioned on or before ``as_of`` only."""
+    day = F.lit(as_of)
+    b = billing_input(spark, tables_dir)
+    r = rules_input(spark, tables_dir)
+    b = b.filter(billing_version(SOURCE_FILE) <= day)
+    r = r.filter(rule_version(SOURCE_FILE) <= day)
+    return alloc.cost_allocation(b, r)
+
+
+ALLOCATION_AS_OF_SQL = (
+    "WITH " + ALLOCATION_CTE.replace("FROM billing_lines", "FROM billing_lines WHERE TRY_CAST(try_strptime(regexp_extract(source_file, '-Billing-Report-(\\d{8})\\.csv', 1), '%Y%m%d') AS DATE) <= DATE '2025-04-01'")
+    .replace("FROM allocation_rules WHERE projects IS NOT NULL", "FROM allocation_rules WHERE projects IS NOT NULL AND TRY_CAST(try_strptime(regexp_extract(source_file, '(\\d{8})-Project-Allocation\\.csv', 1), '%Y%m%d') AS DATE) <= DATE '2025-04-01'")
+    + " SELECT * FROM report"
 )
-SELECT subscription_name, resource_group, resource_name, value_stream, project AS projects,
-       share AS allocation_pct, v AS latestDate, TotalBilling, TotalBilling * share / 100.0::DOUBLE AS Allocation
-FROM rules LEFT JOIN totals ON resource_group = resourceGroupName
-WHERE rn = 1
+
+
+def allocation_change(spark: SparkSession, tables_dir: str, as_of: dt.date = COMPARISON_DATE) -> DataFrame:
+    """Old (as of ``as_of``) and current allocation per group and project."""
+    keys = ["resource_group", "projects"]
+    old = allocation_as_of(spark, tables_dir, as_of).select(
+        *[F.col(k).alias(f"o_{k}") for k in keys],
+        F.col("allocation_pct").alias("old_share"),
+        F.col("Allocation").alias("old_allocation"),
+    )
+    new = allocation_report(spark, tables_dir).select(
+        *[F.col(k).alias(f"n_{k}") for k in keys],
+        F.col("allocation_pct").alias("new_share"),
+        F.col("Allocation").alias("new_allocation"),
+    )
+    cond = [F.col(f"o_{k}").eqNullSafe(F.col(f"n_{k}")) for k in keys]
+    joined = old.join(new, cond, "full_outer")
+    zero = F.lit(0.0)
+    return joined.select(
+        *[F.coalesce(F.col(f"n_{k}"), F.col(f"o_{k}")).alias(k) for k in keys],
+        "old_share",
+        "old_allocation",
+        "new_share",
+        "new_allocation",
+        (F.coalesce("new_allocation", zero) - F.coalesce("old_allocation", zero)).alias("delta"),
+    )
+
+
+def project_cost_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total each project owes across all resource groups."""
+    report = allocation_report(spark, tables_dir)
+    return report.groupBy("projects").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("Allocation").alias("allocated")
+    )
+
+
+PROJECT_COST_TOTALS_SQL = "WITH " + ALLOCATION_CTE + r"""
+SELECT projects, count(*) AS groups, sum(Allocation) AS allocated FROM report GROUP BY projects
+"""
+
+
+def project_cost_by_value_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allocated cost per value stream and project."""
+    report = allocation_report(spark, tables_dir)
+    return report.groupBy("value_stream", "projects").agg(
+        F.sum("Allocation").alias("allocated"), F.count(F.lit(1)).alias("rules")
+    )
+
+
+PROJECT_COST_BY_VALUE_STREAM_SQL = "WITH " + ALLOCATION_CTE + r"""
+SELECT value_stream, projects, sum(Allocation) AS allocated, count(*) AS rules FROM report GROUP BY 1, 2
+"""
+
+
+def monthly_project_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each group's cost per service month split across its current rules."""
+    months = month_totals(ledger_from_billing(billing_input(spark, tables_dir)))
+    current = current_rules(rules_input(spark, tables_dir))
+    joined = current.join(months, current["resource_group"] == months[GROUP], "inner")
+    return joined.select(
+        "month",
+        "resource_group",
+        "projects",
+        (F.col("month_total") * F.col("allocation_pct") / F.lit(100.0)).alias("Allocation"),
+    )
+
+
+MONTHLY_PROJECT_COST_SQL = "WITH " + LEDGER_CTE + "," + RULES_CTE + r""",
+months AS (
+  SELECT resourceGroupName, date_trunc('month', servicePeriodEndDate)::DATE AS month,
+         sum(costInBillingCurrency) AS month_total
+  FROM ledger WHERE servicePeriodEndDate IS NOT NULL GROUP BY 1, 2
+)
+SELECT m.month, r.resource_group, r.projects, m.month_total * r.allocation_pct / 100.0::DOUBLE AS Allocation
+FROM current_rules r JOIN months m ON r.resource_group = m.resourceGroupName
+"""
+
+
+def cost_conservation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per billed and ruled group: total, allocated sum and the difference."""
+    totals = group_totals(ledger_from_billing(billing_input(spark, tables_dir))).filter(F.col(TOTAL).isNotNull())
+    current = current_rules(rules_input(spark, tables_dir))
+    joined = current.join(totals, current["resource_group"] == totals[GROUP], "inner")
+    per_group = joined.groupBy("resource_group").agg(
+        F.max(TOTAL).alias(TOTAL),
+        F.sum(alloc.allocation_amount()).alias("allocated"),
+    )
+    return per_group.withColumn("unallocated", F.col(TOTAL) - F.col("allocated"))
+
+
+COST_CONSERVATION_CHECK_SQL = "WITH " + ALLOCATION_CTE + r"""
+SELECT resource_group, any_value(TotalBilling) AS TotalBilling, sum(Allocation) AS allocated,
+       any_value(TotalBilling) - sum(Allocation) AS unallocated
+FROM report WHERE TotalBilling IS NOT NULL GROUP BY resource_group
+"""
+
+
+def stored_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "totals_snapshot").select(GROUP, TOTAL)
+
+
+def rules_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current rule with each matching stored total, or a null total."""
+    current = current_rules(rules_input(spark, tables_dir))
+    joined = alloc.rules_left_join(current, stored_totals(spark, tables_dir))
+    return joined.select("resource_group", "projects", "allocation_pct", TOTAL)
+
+
+RULES_LEFT_JOIN_SQL = "WITH " + RULES_CTE + r"""
+SELECT r.resource_group, r.projects, r.allocation_pct, t.TotalBilling
+FROM current_rules r LEFT JOIN totals_snapshot t ON r.resource_group = t.resourceGroupName
+"""
+
+
+def allocate_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored totals allocated to the current rules by percentage."""
+    current = current_rules(rules_input(spark, tables_dir))
+    return alloc.allocate(current, stored_totals(spark, tables_dir).distinct())
+
+
+ALLOCATE_COSTS_SQL = "WITH " + RULES_CTE + r""",
+stored AS (SELECT DISTINCT resourceGroupName, TotalBilling FROM totals_snapshot)
+SELECT r.*, t.TotalBilling, t.TotalBilling * r.allocation_pct / 100.0::DOUBLE AS Allocation
+FROM current_rules r LEFT JOIN stored t ON r.resource_group = t.resourceGroupName
+"""
+
+
+def unallocated_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed groups that no rule covers, with the cost left unallocated."""
+    totals = group_totals(ledger_from_billing(billing_input(spark, tables_dir)))
+    ruled = rules_input(spark, tables_dir).filter(F.col("projects").isNotNull()).select(
+        F.col("resource_group").alias(GROUP)
+    )
+    return totals.join(ruled, GROUP, "left_anti")
+
+
+UNALLOCATED_COST_SQL = "WITH " + LEDGER_CTE + r"""
+SELECT * FROM totals t WHERE NOT EXISTS (
+  SELECT 1 FROM allocation_rules r WHERE r.projects IS NOT NULL AND r.resource_group = t.resourceGroupName)
+"""
+
+
+def unbilled_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rules whose group has no billing line at all."""
+    current = current_rules(rules_input(spark, tables_dir))
+    billed = billing_input(spark, tables_dir).select(F.col(GROUP).alias("resource_group")).filter(
+        F.col("resource_group").isNotNull()
+    )
+    return current.join(billed, "resource_group", "left_anti").select(
+        "resource_group", "projects", "allocation_pct", "latestDate"
+    )
+
+
+UNBILLED_RULES_SQL = "WITH " + RULES_CTE + r"""
+SELECT resource_group, projects, allocation_pct, latestDate FROM current_rules r WHERE NOT EXISTS (
+  SELECT 1 FROM billing_lines b WHERE b.resourceGroupName = r.resource_group)
 """
