@@ -25,8 +25,14 @@ from costshare.schemas import (
     VERSION,
 )
 
+# A quoted empty field reads as empty text and an unquoted empty field as
+# null: the null marker is set to a character that never fills a whole field,
+# so Spark does not fold empty text into null.
+NULL_MARKER = "\u0000"
+
 READ_OPTIONS = {
     "header": "true",
+    "nullValue": NULL_MARKER,
     "escape": '"',
     "quote": '"',
     "multiLine": "true",
