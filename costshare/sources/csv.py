@@ -127,3 +127,11 @@ def read_rule_files(spark: SparkSession, path: str | Sequence[str]) -> DataFrame
     raw = read_csv(spark, path, RULE_FILE_SCHEMA, check_header=True)
     rows = rule_rows(raw)
     return rows.withColumn(VERSION, rule_version(SOURCE_FILE))
+
+
+def read_billing_files(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Billing report CSV files: 65 typed columns plus the logical file name."""
+    from costshare.schemas import BILLING_REPORT_SCHEMA
+
+    raw = read_csv(spark, path, BILLING_REPORT_SCHEMA, check_header=True)
+    return raw.select("*", source_file_name().alias(SOURCE_FILE))
