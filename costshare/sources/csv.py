@@ -106,11 +106,11 @@ def source_file_name() -> Column:
     """Logical name of the file a row came from.
 
     A plain feed file is named after its content (``...-Project-Allocation.csv``).
-    Files landed by Spark sit in a ``file_name=<name>`` folder with a generated
-    part name; then the folder carries the logical name.
+    Files landed by Spark sit under a ``file_name=<name>`` folder with a
+    generated part name; then that folder carries the logical name.
     """
     path = F.col("_metadata.file_path")
-    folder = F.regexp_extract(path, r"file_name=([^/]+)/[^/]*$", 1)
+    folder = F.regexp_extract(path, r"/file_name=([^/]+)/", 1)
     return F.when(folder != F.lit(""), F.url_decode(F.url_decode(folder))).otherwise(
         F.col("_metadata.file_name")
     )
