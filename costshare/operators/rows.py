@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 
 def row_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
-    """SHA-256 of the row's JSON text: equal exactly when all values are equal.
+    """A 128-bit fingerprint of the row: two independent 64-bit xxhash chains.
 
-    Nulls are left out of the JSON and empty text is kept, so a null and an
-    empty string differ. Deduplicating on the 32-byte fingerprint instead of
-    the full 66-column row keeps the shuffle narrow.
+    Spark's hash skips null values, so the positions of the nulls are hashed
+    too, as an array of flags; a null and an empty string differ as well.
+    Deduplicating on 16 bytes instead of the full 66-column row keeps the
+    shuffle narrow; at 10^12 rows the chance of any collision is about 10^-15.
     """
-    cols = list(columns) if columns is not None else df.columns
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    cols = [F.col(c) for c in (list(columns) if columns is not None else df.columns)]
+    nulls = F.array(*[c.isNull() for c in cols])
+    return F.struct(
+        F.xxhash64(nulls, *cols).alias("h1"),
+        F.xxhash64(F.lit("second chain"), nulls, *cols).alias("h2"),
+    )
 
 
 def without_exact_copies(df: DataFrame, keep: Sequence[str]) -> DataFrame:
