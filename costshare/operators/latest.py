@@ -50,13 +50,45 @@ def rank_versions(
     keys: Sequence[str],
     order: Sequence[str],
     rank_col: str = "rank",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Number each key's rows 1, 2, ... by ``order`` descending, nulls last.
 
     Rows equal in every ordering column get consecutive distinct numbers.
+    A window would sort all rows of a key in one task, so a key holding a
+    third of the data would hold a third of the work. Instead the rows are
+    range-partitioned on (keys, order, a row id), which splits a hot key, and
+    identical rows too, across many tasks; each task numbers its rows in
+    order, and a small table of (task, key) segment sizes supplies each
+    segment's offset within its key.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    return df.withColumn(rank_col, F.row_number().over(w))
+    keys = list(keys)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = (
+        [F.col(k).asc_nulls_first() for k in keys]
+        + [F.col(c).desc_nulls_last() for c in order]
+        + [F.col("__row").asc()]
+    )
+    tagged = df.withColumn("__row", F.monotonically_increasing_id())
+    spread = tagged.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    positioned = spread.withColumn("__part", F.spark_partition_id()).withColumn(
+        "__pos", F.monotonically_increasing_id()
+    )
+    segments = positioned.groupBy("__part", *keys).agg(
+        F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__size")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    segments = segments.withColumn("__offset", F.coalesce(F.sum("__size").over(earlier), F.lit(0)))
+    seg = segments.select(
+        F.col("__part").alias("__s_part"),
+        *[F.col(k).alias(f"__s_{k}") for k in keys],
+        "__first",
+        "__offset",
+    )
+    cond = [F.col("__part") == F.col("__s_part")] + [F.col(k).eqNullSafe(F.col(f"__s_{k}")) for k in keys]
+    joined = positioned.join(seg, cond, "inner")
+    rank = (F.col("__pos") - F.col("__first") + F.col("__offset") + F.lit(1)).cast("int")
+    return joined.select(*df.columns, rank.alias(rank_col))
 
 
 def union_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -212,3 +212,25 @@ def test_shares_summing_to_100_conserve_the_total(spark):
     per_group = allocation.allocate(current, totals).groupBy("resource_group").agg(F.sum("Allocation").alias("s"), F.max("TotalBilling").alias("t"))
     for r in per_group.collect():
         assert abs(r.s - r.t) < 1e-9
+
+
+def test_rank_spreads_a_hot_key_of_identical_rows(spark):
+    from costshare.operators.latest import rank_versions
+
+    hot = [("hot", D(2025, 1, 1), 1.0)] * 3000 + [("hot", D(2025, 1, 2), float(i)) for i in range(500)]
+    cold = [(f"k{i}", D(2025, 1, 1), 2.0) for i in range(50)] + [(None, None, None)] * 3
+    df = spark.createDataFrame(hot + cold, "k string, v date, c double").repartition(6)
+    ranked = rank_versions(df, ["k"], ["v", "c"], partitions=8)
+    per_key = {}
+    for r in ranked.collect():
+        per_key.setdefault(r.k, []).append((r.rank, r.v, r.c))
+    hot_rows = sorted(per_key["hot"])
+    assert [x[0] for x in hot_rows] == list(range(1, 3501))
+    # Newest version first, then the greatest cost.
+    assert hot_rows[0][1:] == (D(2025, 1, 2), 499.0)
+    assert hot_rows[499][1:] == (D(2025, 1, 2), 0.0)
+    assert all(x[1:] == (D(2025, 1, 1), 1.0) for x in hot_rows[500:])
+    assert sorted(x[0] for x in per_key[None]) == [1, 2, 3]
+    # The hot key is split across several tasks.
+    spread = ranked.filter(F.col("k") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert spread > 1
