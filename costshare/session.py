@@ -8,7 +8,6 @@ setting gets a fresh temporary folder; a cluster session without it is an error.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,17 +72,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: point it at the shared root."""
-    root = shared_root(spark)
-    try:
-        current = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        current = None
-    if not current:
-        spark.sparkContext.setCheckpointDir(root)
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for local file system calls."""
     if path.startswith("file://"):
@@ -91,7 +79,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)

@@ -1,15 +1,13 @@
 """Edge cases of the building blocks and properties of latest-wins merging."""
 
 import datetime as dt
-import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from costshare.operators import allocation, ledger, rules, upsert
-from costshare.operators.latest import latest_per_key, upsert_latest
+from costshare.operators.latest import upsert_latest
 from costshare.schemas import LEDGER_SCHEMA
 from costshare.sources.csv import read_or_empty
 from costshare.streaming.state import BillingState, RuleState
