@@ -51,8 +51,11 @@ def ledger_from_billing(billing: DataFrame) -> DataFrame:
 
 
 def group_totals(rows: DataFrame, group: str = GROUP, cost: str = COST) -> DataFrame:
-    """Sum of cost per group; nulls are skipped and an all-null group is null."""
-    return rows.groupBy(group).agg(F.sum(cost).alias(TOTAL))
+    """Sum of cost per group; nulls are skipped and an all-null group is null.
+
+    A decimal cost column is summed exactly and only the total becomes a double.
+    """
+    return rows.groupBy(group).agg(F.sum(cost).cast("double").alias(TOTAL))
 
 
 def distinct_groups(billing: DataFrame) -> DataFrame:

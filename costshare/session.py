@@ -19,8 +19,12 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 def build_session(master: str = "local[*]", app_name: str = "costshare", shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the jobs rely on.
 
-    UTC session time, adaptive execution with partition coalescing and skew
-    handling, and the UI off for batch runs.
+    UTC session time; adaptive execution, which coalesces small shuffle
+    partitions, splits skewed join partitions and turns joins with a
+    measured-small side into broadcast joins; RocksDB for streaming state
+    (line deduplication keeps a key per distinct line, which outgrows memory);
+    the UI off. For large inputs set ``shuffle_partitions`` high and let
+    adaptive execution merge partitions down to the advisory size.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -29,6 +33,11 @@ def build_session(master: str = "local[*]", app_name: str = "costshare", shuffle
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions is not None:
