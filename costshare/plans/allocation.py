@@ -42,13 +42,14 @@ def allocation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alloc.cost_allocation(billing_input(spark, tables_dir), rules_input(spark, tables_dir))
 
 
-def cost_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cost_allocation(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
     """Compute the allocation report and store it, replacing any earlier one.
 
     Each current (resource group, project) rule with its group's all-time
-    cost total and its allocated amount.
+    cost total and its allocated amount. ``report_path`` defaults to a new
+    folder under the session's shared folder.
     """
-    path = new_run_dir(spark, "allocation-report")
+    path = report_path or new_run_dir(spark, "allocation-report")
     return write_table(allocation_report(spark, tables_dir), path, mode="overwrite")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costshare.operators import quality as Q
-from costshare.operators.ledger import versioned_billing
+from costshare.operators.ledger import billing_ledger, versioned_billing
 from costshare.operators.rows import exact_copies
 from costshare.plans.common_sql import VERSIONED_BILLING_CTE
 from costshare.schemas import COST, DAY, GROUP, SOURCE_FILE
@@ -14,13 +14,16 @@ from costshare.sources.tables import read_table, write_table
 
 
 def billing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store billing rows that cannot be versioned or grouped, with one reason.
+    """Validate billing rows before allocation.
 
-    Returns the stored quarantine table; the usable rows are what the ledger
-    jobs consume.
+    Rows that cannot be versioned or grouped go, each with one reason, to a
+    quarantine table, which is returned; only the valid rows reach the ledger
+    stored beside it.
     """
-    _, quarantined = Q.split_billing(read_table(spark, tables_dir, "billing_lines"))
-    return write_table(quarantined, new_run_dir(spark, "billing-quarantine"))
+    root = new_run_dir(spark, "billing-checked")
+    valid, quarantined = Q.split_billing(read_table(spark, tables_dir, "billing_lines"))
+    write_table(billing_ledger(valid), f"{root}/ledger")
+    return write_table(quarantined, f"{root}/quarantine")
 
 
 BILLING_QUARANTINE_SQL = "WITH " + VERSIONED_BILLING_CTE + r"""
