@@ -28,6 +28,7 @@ REPORTS = {
     "project_cost_totals": allocation.project_cost_totals,
     "project_cost_by_value_stream": allocation.project_cost_by_value_stream,
     "monthly_project_cost": allocation.monthly_project_cost,
+    "monthly_value_stream_cost": allocation.monthly_value_stream_cost,
     "cost_conservation_check": allocation.cost_conservation_check,
     "unallocated_cost": allocation.unallocated_cost,
     "unbilled_rules": allocation.unbilled_rules,
@@ -43,6 +44,7 @@ REPORTS = {
     "late_restatements": quality.late_restatements,
     "version_ties": quality.version_ties,
     "group_name_mismatch": quality.group_name_mismatch,
+    "currency_mix": quality.currency_mix,
     "cost_by_service_family": reports.cost_by_service_family,
     "cost_by_tag_team": reports.cost_by_tag_team,
     "top_groups_by_cost": reports.top_groups_by_cost,

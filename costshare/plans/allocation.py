@@ -231,3 +231,32 @@ UNBILLED_RULES_SQL = "WITH " + RULES_CTE + r"""
 SELECT resource_group, projects, allocation_pct, latestDate FROM current_rules r WHERE NOT EXISTS (
   SELECT 1 FROM billing_lines b WHERE b.resourceGroupName = r.resource_group)
 """
+
+
+def monthly_value_stream_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chargeback per service month, value stream and project.
+
+    Each group's monthly ledger cost is split by its current rules, then
+    summed per (month, value stream, project); a null value stream is its own
+    row.
+    """
+    months = month_totals(ledger_from_billing(billing_input(spark, tables_dir)))
+    current = current_rules(rules_input(spark, tables_dir))
+    joined = current.join(months, current["resource_group"] == months[GROUP], "inner")
+    amount = F.col("month_total") * F.col("allocation_pct") / F.lit(100.0)
+    return joined.groupBy("month", "value_stream", "projects").agg(
+        F.sum(amount).alias("Allocation"), F.count(F.lit(1)).alias("groups")
+    )
+
+
+MONTHLY_VALUE_STREAM_COST_SQL = "WITH " + LEDGER_CTE + "," + RULES_CTE + r""",
+months AS (
+  SELECT resourceGroupName, date_trunc('month', servicePeriodEndDate)::DATE AS month,
+         sum(costInBillingCurrency) AS month_total
+  FROM ledger WHERE servicePeriodEndDate IS NOT NULL GROUP BY 1, 2
+)
+SELECT m.month, r.value_stream, r.projects,
+       sum(m.month_total * r.allocation_pct / 100.0::DOUBLE) AS Allocation, count(*) AS groups
+FROM current_rules r JOIN months m ON r.resource_group = m.resourceGroupName
+GROUP BY 1, 2, 3
+"""

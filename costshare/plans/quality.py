@@ -113,3 +113,26 @@ def group_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.group_name_mismatch(
         read_table(spark, tables_dir, "billing_lines"), read_table(spark, tables_dir, "allocation_rules")
     )
+
+
+def currency_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resource groups billed in more than one currency.
+
+    Totals add amounts without converting currencies, so a group whose lines
+    carry several billing currencies has a total that mixes units.
+    """
+    from pyspark.sql import functions as F
+
+    lines = read_table(spark, tables_dir, "billing_lines").filter(F.col(GROUP).isNotNull())
+    per_group = lines.groupBy(GROUP).agg(
+        F.array_sort(F.collect_set("billingCurrency")).alias("currencies"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    return per_group.filter(F.size("currencies") > 1)
+
+
+CURRENCY_MIX_SQL = r"""
+SELECT resourceGroupName, list_sort(list_distinct(list(billingCurrency))) AS currencies, count(*) AS lines
+FROM billing_lines WHERE resourceGroupName IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT billingCurrency) > 1
+"""
