@@ -34,6 +34,9 @@ def build_session(master: str = "local[*]", app_name: str = "costshare", shuffle
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+        # Workbooks travel to the decoder in Arrow batches; cap them by bytes,
+        # not only by record count, as one upload can be many megabytes.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

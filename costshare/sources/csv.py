@@ -55,16 +55,20 @@ def read_csv(
     schema: T.StructType,
     check_header: bool = True,
     mode: str = "PERMISSIVE",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Scan headered CSV with a declared schema, columns bound by position.
 
     With ``check_header`` a file whose header names differ from the schema
     fails instead of being silently misread. In ``PERMISSIVE`` mode a field
-    that does not parse becomes null; ``FAILFAST`` raises instead.
+    that does not parse becomes null; ``FAILFAST`` raises instead. Exports
+    known to hold no quoted line breaks can pass ``multi_line=False``, which
+    lets Spark split a large file across tasks.
     """
     reader = (
         spark.read.schema(schema)
         .options(**READ_OPTIONS)
+        .option("multiLine", "true" if multi_line else "false")
         .option("enforceSchema", "false" if check_header else "true")
         .option("mode", mode)
     )
