@@ -98,19 +98,8 @@ def main(argv: list[str] | None = None) -> None:
 
         stream_cost_allocation(spark, args.billing, args.rules, args.state, args.files_per_batch, args.buckets)
     elif args.command == "workbooks":
-        from pyspark import StorageLevel
-
-        from costshare.sources import workbooks as W
-        from costshare.schemas import BILLING_REPORT_COLUMNS, RULE_FILE_HEADER
-
         files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(args.uploads)
-        decoded = W.decode_workbooks(files).persist(StorageLevel.MEMORY_AND_DISK)
-        routed = W.route_sheets(decoded)
-        W.land_feed(W.accepted_rows(decoded, routed, "billing"), f"{args.out}/billing", BILLING_REPORT_COLUMNS)
-        W.land_feed(W.accepted_rows(decoded, routed, "rules"), f"{args.out}/rules", RULE_FILE_HEADER)
-        write_table(workbooks.rejects(routed), f"{args.out}/rejects")
-        write_table(workbooks.sheet_outcomes(routed), f"{args.out}/sheets")
-        decoded.unpersist()
+        workbooks.ingest_uploads(files, args.out)
     elif args.command == "report":
         write_table(REPORTS[args.name](spark, args.tables), args.out)
 
