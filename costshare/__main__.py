@@ -3,6 +3,7 @@
     python -m costshare allocate   --tables DIR --out DIR
     python -m costshare allocate-files --billing DIR --rules DIR --out DIR
     python -m costshare stream     --billing DIR --rules DIR --state DIR [--files-per-batch N] [--buckets N]
+                                   [--max-file-age 3650d]
     python -m costshare workbooks  --uploads DIR --out DIR
     python -m costshare report NAME --tables DIR --out DIR
 
@@ -78,6 +79,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--state", required=True)
     p.add_argument("--files-per-batch", type=int, default=None)
     p.add_argument("--buckets", type=int, default=64)
+    p.add_argument("--max-file-age", default=None, help='admit old files, e.g. "3650d" for a backfill')
     p = sub.add_parser("workbooks", help="route and land the sheets of a folder of .xlsx uploads")
     p.add_argument("--uploads", required=True)
     p.add_argument("--out", required=True)
@@ -96,7 +98,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "stream":
         from costshare.streaming.jobs import stream_cost_allocation
 
-        stream_cost_allocation(spark, args.billing, args.rules, args.state, args.files_per_batch, args.buckets)
+        stream_cost_allocation(
+            spark, args.billing, args.rules, args.state, args.files_per_batch, args.buckets, args.max_file_age
+        )
     elif args.command == "workbooks":
         files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(args.uploads)
         workbooks.ingest_uploads(files, args.out)
