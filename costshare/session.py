@@ -41,6 +41,9 @@ def build_session(master: str = "local[*]", app_name: str = "costshare", shuffle
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
+        # File streams list each micro-batch's files with a Spark job; one
+        # task per file (the default, up to 10,000) is mostly overhead.
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "64")
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions is not None:
