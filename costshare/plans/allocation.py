@@ -77,29 +77,8 @@ ALLOCATION_AS_OF_SQL = (
 
 
 def allocation_change(spark: SparkSession, tables_dir: str, as_of: dt.date = COMPARISON_DATE) -> DataFrame:
-    """Old (as of ``as_of``) and current allocation per group and project."""
-    keys = ["resource_group", "projects"]
-    old = allocation_as_of(spark, tables_dir, as_of).select(
-        *[F.col(k).alias(f"o_{k}") for k in keys],
-        F.col("allocation_pct").alias("old_share"),
-        F.col("Allocation").alias("old_allocation"),
-    )
-    new = allocation_report(spark, tables_dir).select(
-        *[F.col(k).alias(f"n_{k}") for k in keys],
-        F.col("allocation_pct").alias("new_share"),
-        F.col("Allocation").alias("new_allocation"),
-    )
-    cond = [F.col(f"o_{k}").eqNullSafe(F.col(f"n_{k}")) for k in keys]
-    joined = old.join(new, cond, "full_outer")
-    zero = F.lit(0.0)
-    return joined.select(
-        *[F.coalesce(F.col(f"n_{k}"), F.col(f"o_{k}")).alias(k) for k in keys],
-        "old_share",
-        "old_allocation",
-        "new_share",
-        "new_allocation",
-        (F.coalesce("new_allocation", zero) - F.coalesce("old_allocation", zero)).alias("delta"),
-    )
+    """Allocation as of ``as_of`` beside the current allocation, per group and project."""
+    return alloc.allocation_change(billing_input(spark, tables_dir), rules_input(spark, tables_dir), as_of)
 
 
 def project_cost_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,8 +57,9 @@ def test_group_name_mismatch_pairs(spark):
     assert got == expected
 
 
-def test_allocation_change_against_both_reports(spark):
-    scale = tables_dir("sf0.01")
+@pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "odd"])
+def test_allocation_change_against_both_reports(spark, name):
+    scale = tables_dir(name)
     old = {(r.resource_group, r.projects): r for r in allocation.allocation_as_of(spark, scale).collect()}
     new = {(r.resource_group, r.projects): r for r in allocation.allocation_report(spark, scale).collect()}
     got = {(r.resource_group, r.projects): r for r in allocation.allocation_change(spark, scale).collect()}
