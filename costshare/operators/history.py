@@ -75,7 +75,8 @@ def totals_after_each_batch(versioned: DataFrame, batch: str = "batch_date") ->
     Batches are applied in ``batch`` order. Instead of rebuilding the ledger
     once per batch, each key's winning row is tracked as batches arrive; a
     change of winner moves the group total by the difference. Sums are kept
-    as exact decimals so the running totals carry no rounding drift, and the
+    as exact decimals (a cost that has no decimal form, NaN or infinite,
+    counts as unpriced) so the running totals carry no rounding drift, and the
     work grows with the rows, not with batches times keys.
     """
     rows = versioned.filter(F.col(GROUP).isNotNull() & F.col(batch).isNotNull())
@@ -93,8 +94,8 @@ def totals_after_each_batch(versioned: DataFrame, batch: str = "batch_date") ->
     deltas = running.select(
         GROUP,
         batch,
-        (F.coalesce(new_cost.cast(exact), F.lit(0).cast(exact))
-         - F.coalesce(old_cost.cast(exact), F.lit(0).cast(exact))).alias("d_sum"),
+        (F.coalesce(new_cost.try_cast(exact), F.lit(0).cast(exact))
+         - F.coalesce(old_cost.try_cast(exact), F.lit(0).cast(exact))).alias("d_sum"),
         (new_cost.isNotNull().cast("int") - F.coalesce(old_cost.isNotNull().cast("int"), F.lit(0))).alias("d_priced"),
     )
     per_group = deltas.groupBy(GROUP, batch).agg(
