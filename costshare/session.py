@@ -82,6 +82,14 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """Number of task slots of the cluster (cores), for explicit fan-outs."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
