@@ -232,3 +232,21 @@ def test_rank_spreads_a_hot_key_of_identical_rows(spark):
     # The hot key is split across several tasks.
     spread = ranked.filter(F.col("k") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
     assert spread > 1
+
+
+def test_totals_of_a_touched_bucket_are_rebuilt_from_the_ledger(spark, tmp_dir):
+    from costshare.streaming.state import BUCKET, bucket_of
+
+    state = BillingState(spark, tmp_dir, buckets=2)
+    rows = [(D(2025, 1, 1), f"g{i}", float(i), "20250101-Billing-Report-20250101.csv") for i in range(10)]
+    state.apply(ledger.versioned_billing(_bill(spark, rows)), 0)
+    expected = {r[0]: r[1] for r in state.totals().collect()}
+    assert len(expected) == 10
+    # Made-up damage: one bucket's totals replaced by a single wrong row.
+    b = spark.createDataFrame([("g0",)], "resourceGroupName string").select(bucket_of("resourceGroupName", 2)).first()[0]
+    damaged = spark.createDataFrame([("bogus", 1.0, b)], f"resourceGroupName string, TotalBilling double, {BUCKET} int")
+    state.totals_table.replace_buckets(damaged)
+    assert "bogus" in {r[0] for r in state.totals().collect()}
+    # Any later batch touching that bucket rebuilds all of its totals.
+    state.apply(ledger.versioned_billing(_bill(spark, rows[:1])), 1)
+    assert {r[0]: r[1] for r in state.totals().collect()} == expected
