@@ -30,6 +30,7 @@ REPORTS = {
     "project_cost_by_value_stream": allocation.project_cost_by_value_stream,
     "monthly_project_cost": allocation.monthly_project_cost,
     "monthly_value_stream_cost": allocation.monthly_value_stream_cost,
+    "rule_coverage_gaps": allocation.rule_coverage_gaps,
     "cost_conservation_check": allocation.cost_conservation_check,
     "unallocated_cost": allocation.unallocated_cost,
     "unbilled_rules": allocation.unbilled_rules,

@@ -239,3 +239,42 @@ SELECT m.month, r.value_stream, r.projects,
 FROM current_rules r JOIN months m ON r.resource_group = m.resourceGroupName
 GROUP BY 1, 2, 3
 """
+
+
+def rule_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billing that came before any rule of its group existed.
+
+    For each resource group with at least one dated rule row (non-null
+    projects), the date of its first rule file, the number of ledger days
+    before that date and their cost (null if all null). Groups whose ledger
+    starts on or after their first rule give no row.
+    """
+    ledger = ledger_from_billing(billing_input(spark, tables_dir)).filter(F.col("servicePeriodEndDate").isNotNull())
+    first_rule = (
+        rules_input(spark, tables_dir)
+        .filter(F.col("projects").isNotNull())
+        .select(F.col("resource_group").alias(GROUP), rule_version(SOURCE_FILE).alias("first_rule_date"))
+        .filter(F.col("first_rule_date").isNotNull())
+        .groupBy(GROUP)
+        .agg(F.min("first_rule_date").alias("first_rule_date"))
+    )
+    early = ledger.join(first_rule, GROUP).filter(F.col("servicePeriodEndDate") < F.col("first_rule_date"))
+    return early.groupBy(GROUP, "first_rule_date").agg(
+        F.count(F.lit(1)).alias("days_before_rule"),
+        F.sum("costInBillingCurrency").cast("double").alias("cost_before_rule"),
+    )
+
+
+RULE_COVERAGE_GAPS_SQL = "WITH " + LEDGER_CTE + r""",
+first_rule AS (
+  SELECT resource_group AS resourceGroupName,
+         min(TRY_CAST(try_strptime(regexp_extract(source_file, '(\d{8})-Project-Allocation\.csv', 1), '%Y%m%d') AS DATE)) AS first_rule_date
+  FROM allocation_rules WHERE projects IS NOT NULL GROUP BY 1
+)
+SELECT l.resourceGroupName, f.first_rule_date, count(*) AS days_before_rule,
+       sum(l.costInBillingCurrency) AS cost_before_rule
+FROM ledger l JOIN first_rule f USING (resourceGroupName)
+WHERE l.servicePeriodEndDate IS NOT NULL AND f.first_rule_date IS NOT NULL
+  AND l.servicePeriodEndDate < f.first_rule_date
+GROUP BY 1, 2
+"""
