@@ -24,15 +24,6 @@ def row_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) -> Colu
     )
 
 
-def without_exact_copies(df: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Columns ``keep`` of the distinct rows of ``df`` (copies counted once)."""
-    keep = list(keep)
-    return (
-        df.select(*keep, row_fingerprint(df).alias("__fp"))
-        .dropDuplicates(keep + ["__fp"])
-        .drop("__fp")
-    )
-
 
 def exact_copies(df: DataFrame, show: Sequence[str], count_col: str = "copies") -> DataFrame:
     """One row per set of two or more identical rows, with how often it occurs."""
