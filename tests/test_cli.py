@@ -23,3 +23,25 @@ def test_allocate_from_feed_folders(spark, tmp_dir):
     main(["allocate-files", "--billing", f"{tmp_dir}/billing", "--rules", f"{tmp_dir}/rules", "--out", f"{tmp_dir}/out"])
     rows = spark.read.parquet(f"{tmp_dir}/out").collect()
     assert len(rows) == len(fx.EXPECTED_ALLOCATION)
+
+
+def test_stream_and_workbooks_commands(spark, tmp_dir):
+    import os
+
+    from tests.test_workbooks import _golden_books
+
+    for b in (0, 1):
+        fx.write_billing_batch(f"{tmp_dir}/billing", b)
+        fx.write_rule_batch(f"{tmp_dir}/rules", b)
+    main(["stream", "--billing", f"{tmp_dir}/billing", "--rules", f"{tmp_dir}/rules", "--state", f"{tmp_dir}/state",
+          "--files-per-batch", "2", "--buckets", "4"])
+    assert spark.read.parquet(f"{tmp_dir}/state/report").count() == len(fx.EXPECTED_ALLOCATION)
+
+    os.makedirs(f"{tmp_dir}/uploads")
+    for path, _, content in _golden_books():
+        with open(f"{tmp_dir}/uploads/{path.rsplit('/', 1)[-1]}", "wb") as h:
+            h.write(content)
+    main(["workbooks", "--uploads", f"{tmp_dir}/uploads", "--out", f"{tmp_dir}/feeds"])
+    sheets = spark.read.parquet(f"{tmp_dir}/feeds/sheets").collect()
+    assert len(sheets) == 6 and all(r.error is None for r in sheets)
+    assert spark.read.parquet(f"{tmp_dir}/feeds/rejects").count() == 0
