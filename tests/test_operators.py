@@ -250,3 +250,17 @@ def test_totals_of_a_touched_bucket_are_rebuilt_from_the_ledger(spark, tmp_dir):
     # Any later batch touching that bucket rebuilds all of its totals.
     state.apply(ledger.versioned_billing(_bill(spark, rows[:1])), 1)
     assert {r[0]: r[1] for r in state.totals().collect()} == expected
+
+
+def test_exact_copies_tell_nulls_and_empty_text_apart(spark):
+    from costshare.operators.rows import exact_copies
+
+    rows = [
+        ("f", "a", None, 1.0), ("f", None, "a", 1.0),   # nulls in swapped places: different
+        ("f", "", None, 2.0), ("f", None, None, 2.0),   # empty text is not null: different
+        ("f", "x", None, None), ("f", "x", None, None), ("f", "x", None, None),  # three copies
+        ("g", "x", None, None),                          # another file: different
+    ]
+    df = spark.createDataFrame(rows, "source_file string, a string, b string, cost double")
+    got = [tuple(r) for r in exact_copies(df, ["source_file", "a", "cost"]).collect()]
+    assert got == [("f", "x", None, 3)]
