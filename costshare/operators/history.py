@@ -36,20 +36,24 @@ def ledger_history(versioned: DataFrame) -> DataFrame:
 def restatement_drift(versioned: DataFrame) -> DataFrame:
     """Cost of each key's first and newest report version, for restated keys."""
     per_version = ledger_versions(versioned)
+    # One row per version here, so min_by / max_by pick exactly the first and
+    # newest version's cost (nulls included), with fixed-width buffers.
     summary = per_version.groupBy(DAY, GROUP).agg(
         F.count(F.lit(1)).alias("versions"),
-        F.min(F.struct(VERSION, COST)).alias("first"),
-        F.max(F.struct(VERSION, COST)).alias("last"),
+        F.min(VERSION).alias("first_version"),
+        F.min_by(COST, VERSION).alias("first_cost"),
+        F.max(VERSION).alias("last_version"),
+        F.max_by(COST, VERSION).alias("last_cost"),
     )
     return summary.filter(F.col("versions") >= 2).select(
         DAY,
         GROUP,
         "versions",
-        F.col(f"first.{VERSION}").alias("first_version"),
-        F.col(f"first.{COST}").alias("first_cost"),
-        F.col(f"last.{VERSION}").alias("last_version"),
-        F.col(f"last.{COST}").alias("last_cost"),
-        (F.col(f"last.{COST}") - F.col(f"first.{COST}")).alias("change"),
+        "first_version",
+        "first_cost",
+        "last_version",
+        "last_cost",
+        (F.col("last_cost") - F.col("first_cost")).alias("change"),
     )
 
 
