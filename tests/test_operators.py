@@ -264,3 +264,20 @@ def test_exact_copies_tell_nulls_and_empty_text_apart(spark):
     df = spark.createDataFrame(rows, "source_file string, a string, b string, cost double")
     got = [tuple(r) for r in exact_copies(df, ["source_file", "a", "cost"]).collect()]
     assert got == [("f", "x", None, 3)]
+
+
+def test_batch_table_writer_replaces_a_retried_batch(spark, tmp_dir):
+    from costshare.streaming.jobs import BatchTableWriter
+
+    writer = BatchTableWriter(f"{tmp_dir}/table")
+    first = ledger.versioned_billing(_bill(spark, [(D(2025, 1, 1), "g", 1.0, "20250101-Billing-Report-20250101.csv")]))
+    second = ledger.versioned_billing(_bill(spark, [(D(2025, 1, 2), "h", 2.0, "20250102-Billing-Report-20250102.csv")] * 2))
+    writer(first, 0)
+    writer(second, 1)
+    writer(second, 1)  # the same batch id again, as after a failed attempt
+    rows = sorted(tuple(r) for r in writer.read(spark).collect())
+    assert rows == [
+        (D(2025, 1, 1), "g", 1.0, D(2025, 1, 1)),
+        (D(2025, 1, 2), "h", 2.0, D(2025, 1, 2)),
+        (D(2025, 1, 2), "h", 2.0, D(2025, 1, 2)),
+    ]
