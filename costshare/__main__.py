@@ -5,6 +5,7 @@
     python -m costshare stream     --billing DIR --rules DIR --state DIR [--files-per-batch N] [--buckets N]
                                    [--max-file-age 3650d]
     python -m costshare workbooks  --uploads DIR --out DIR
+    python -m costshare uploads    --uploads DIR --state DIR [--buckets N]
     python -m costshare report NAME --tables DIR --out DIR
 
 Under ``spark-submit`` the session comes from the submit settings; otherwise
@@ -84,6 +85,10 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("workbooks", help="route and land the sheets of a folder of .xlsx uploads")
     p.add_argument("--uploads", required=True)
     p.add_argument("--out", required=True)
+    p = sub.add_parser("uploads", help="new .xlsx uploads to the allocation report, all as streams")
+    p.add_argument("--uploads", required=True)
+    p.add_argument("--state", required=True)
+    p.add_argument("--buckets", type=int, default=64)
     p = sub.add_parser("report", help="one named report from Parquet tables")
     p.add_argument("name", choices=sorted(REPORTS))
     p.add_argument("--tables", required=True)
@@ -105,6 +110,14 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "workbooks":
         files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(args.uploads)
         workbooks.ingest_uploads(files, args.out)
+    elif args.command == "uploads":
+        from costshare.streaming.jobs import await_all, stream_cost_allocation
+        from costshare.streaming.workbooks import run_workbook_stream
+
+        root = args.state.rstrip("/")
+        query, _ = run_workbook_stream(spark, args.uploads, f"{root}/feeds", f"{root}/checkpoints/uploads")
+        await_all(query)
+        stream_cost_allocation(spark, f"{root}/feeds/billing", f"{root}/feeds/rules", f"{root}/allocation", buckets=args.buckets)
     elif args.command == "report":
         write_table(REPORTS[args.name](spark, args.tables), args.out)
 

@@ -42,6 +42,8 @@ def test_stream_and_workbooks_commands(spark, tmp_dir):
         with open(f"{tmp_dir}/uploads/{path.rsplit('/', 1)[-1]}", "wb") as h:
             h.write(content)
     main(["workbooks", "--uploads", f"{tmp_dir}/uploads", "--out", f"{tmp_dir}/feeds"])
+    main(["uploads", "--uploads", f"{tmp_dir}/uploads", "--state", f"{tmp_dir}/pipeline", "--buckets", "4"])
+    assert spark.read.parquet(f"{tmp_dir}/pipeline/allocation/report").count() > 0
     sheets = spark.read.parquet(f"{tmp_dir}/feeds/sheets").collect()
     assert len(sheets) == 6 and all(r.error is None for r in sheets)
     assert spark.read.parquet(f"{tmp_dir}/feeds/rejects").count() == 0
