@@ -111,13 +111,9 @@ def main(argv: list[str] | None = None) -> None:
         files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(args.uploads)
         workbooks.ingest_uploads(files, args.out)
     elif args.command == "uploads":
-        from costshare.streaming.jobs import await_all, stream_cost_allocation
-        from costshare.streaming.workbooks import run_workbook_stream
+        from costshare.streaming.workbooks import uploads_to_allocation
 
-        root = args.state.rstrip("/")
-        query, _ = run_workbook_stream(spark, args.uploads, f"{root}/feeds", f"{root}/checkpoints/uploads")
-        await_all(query)
-        stream_cost_allocation(spark, f"{root}/feeds/billing", f"{root}/feeds/rules", f"{root}/allocation", buckets=args.buckets)
+        uploads_to_allocation(spark, args.uploads, args.state, buckets=args.buckets)
     elif args.command == "report":
         write_table(REPORTS[args.name](spark, args.tables), args.out)
 
