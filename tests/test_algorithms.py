@@ -90,3 +90,38 @@ def test_totals_after_each_batch_match_replaying_every_batch(spark, rows):
     assert got.keys() == expected.keys()
     for k, v in expected.items():
         assert (v is None and got[k] is None) or abs(got[k] - v) < 1e-9, k
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.one_of(st.none(), st.text(alphabet="ab É\t;", max_size=12)),
+            st.sampled_from(["Equal", "equal", " Equal", "10", "12.5", "60%", None]),
+        ),
+        min_size=1,
+        max_size=15,
+    )
+)
+def test_project_lists_and_shares_match_plain_string_rules(spark, rows):
+    from costshare.operators.rules import explode_projects, resolve_share
+
+    df = spark.createDataFrame([("g", p, s) for p, s in rows], "resource_group string, projects string, allocation_pct string")
+    exploded = sorted((r.project_list, r.position, r.projects) for r in explode_projects(df).collect())
+    expected = sorted(
+        (p, i, piece.strip(" ")) for p, _ in rows if p is not None for i, piece in enumerate(p.split(";"), start=1)
+    )
+    assert exploded == expected
+    shares = sorted(((r.projects, r.allocation_pct, r.pieces, r.share) for r in resolve_share(df).collect()), key=repr)
+
+    def share(p, s):
+        n = len(p.split(";"))
+        if s == "Equal":
+            return 100.0 / n
+        try:
+            return float(s) if s is not None and s.strip() == s and not s.endswith("%") else None
+        except ValueError:
+            return None
+
+    want = sorted(((p, s, len(p.split(";")), share(p, s)) for p, s in rows if p is not None), key=repr)
+    assert shares == want
