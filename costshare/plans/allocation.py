@@ -12,7 +12,13 @@ from costshare.operators import allocation as alloc
 from costshare.operators.ledger import group_totals, ledger_from_billing
 from costshare.operators.reports import month_totals
 from costshare.operators.rules import current_rules
-from costshare.plans.common_sql import ALLOCATION_CTE, LEDGER_CTE, RULES_CTE
+from costshare.plans.common_sql import (
+    ALLOCATION_CTE,
+    BILLING_VERSION_SQL,
+    LEDGER_CTE,
+    RULE_VERSION_SQL,
+    RULES_CTE,
+)
 from costshare.schemas import GROUP, SOURCE_FILE, TOTAL
 from costshare.session import new_run_dir
 from costshare.sources.tables import read_table, write_table
@@ -69,9 +75,16 @@ def allocation_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = COMP
     return alloc.cost_allocation(b, r)
 
 
+# The same report over only the rows versioned on or before the comparison
+# date: each source table is replaced by a filtered subquery of the same name.
+_AS_OF_SQL = f"DATE '{COMPARISON_DATE.isoformat()}'"
+_BILLING_AS_OF = f"(SELECT * FROM billing_lines WHERE {BILLING_VERSION_SQL} <= {_AS_OF_SQL}) AS billing_lines"
+_RULES_AS_OF = f"(SELECT * FROM allocation_rules WHERE {RULE_VERSION_SQL} <= {_AS_OF_SQL}) AS allocation_rules"
 ALLOCATION_AS_OF_SQL = (
-    "WITH " + ALLOCATION_CTE.replace("FROM billing_lines", "FROM billing_lines WHERE TRY_CAST(try_strptime(regexp_extract(source_file, '-Billing-Report-(\\d{8})\\.csv', 1), '%Y%m%d') AS DATE) <= DATE '2025-04-01'")
-    .replace("FROM allocation_rules WHERE projects IS NOT NULL", "FROM allocation_rules WHERE projects IS NOT NULL AND TRY_CAST(try_strptime(regexp_extract(source_file, '(\\d{8})-Project-Allocation\\.csv', 1), '%Y%m%d') AS DATE) <= DATE '2025-04-01'")
+    "WITH "
+    + ALLOCATION_CTE.replace("FROM billing_lines", f"FROM {_BILLING_AS_OF}").replace(
+        "FROM allocation_rules", f"FROM {_RULES_AS_OF}"
+    )
     + " SELECT * FROM report"
 )
 

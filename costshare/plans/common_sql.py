@@ -5,6 +5,10 @@ computes; the reference queries of the plan modules build on them. They read
 the tables as views under their own names.
 """
 
+# Version of a billing line and of a rule row: the date in the file name.
+BILLING_VERSION_SQL = r"TRY_CAST(try_strptime(regexp_extract(source_file, '-Billing-Report-(\d{8})\.csv', 1), '%Y%m%d') AS DATE)"
+RULE_VERSION_SQL = r"TRY_CAST(try_strptime(regexp_extract(source_file, '(\d{8})-Project-Allocation\.csv', 1), '%Y%m%d') AS DATE)"
+
 # Billing lines with their version: the report date in the file name.
 VERSIONED_BILLING_CTE = r"""
 versioned AS (
