@@ -13,7 +13,7 @@ RULE_VERSION_SQL = r"TRY_CAST(try_strptime(regexp_extract(source_file, '(\d{8})-
 VERSIONED_BILLING_CTE = r"""
 versioned AS (
   SELECT *,
-         TRY_CAST(try_strptime(regexp_extract(source_file, '-Billing-Report-(\d{8})\.csv', 1), '%Y%m%d') AS DATE) AS v,
+         """ + BILLING_VERSION_SQL + r""" AS v,
          TRY_CAST(try_strptime(regexp_extract(source_file, '^(\d{8})', 1), '%Y%m%d') AS DATE) AS ingest
   FROM billing_lines
 )"""
@@ -39,7 +39,7 @@ rule_pieces AS (
          unnest(string_split(projects, ';')) AS piece,
          CASE WHEN allocation_pct = 'Equal' THEN 100.0::DOUBLE / len(string_split(projects, ';'))
               ELSE TRY_CAST(allocation_pct AS DOUBLE) END AS share,
-         TRY_CAST(try_strptime(regexp_extract(source_file, '(\d{8})-Project-Allocation\.csv', 1), '%Y%m%d') AS DATE) AS v
+         """ + RULE_VERSION_SQL + r""" AS v
   FROM allocation_rules WHERE projects IS NOT NULL
 ),
 resolved AS (
