@@ -28,9 +28,10 @@ from costshare.sources.tables import read_table
 WINDOW, STEP = 24, 12
 WORDS, RUNS, WIDTH, UNITS = 1 << 13, 1 << 15, 12, 8
 RUN_LETTERS = 4
-TRAINING_TEXTS = 6_000
-TRAINING_CHARS = 20_000
+TRAINING_TEXTS = 4_000
+TRAINING_CHARS = 6_000
 THRESHOLD = 0.7
+RATE, TABLE_RATE, TABLE_DECAY = 0.01, 8.0, 0.03  # of learning; for the word and letter-run vectors relative to the rest
 SEED = 11
 
 
@@ -41,7 +42,7 @@ def word_windows(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     filled = pc.greater(pc.binary_length(words), 0)
     coded = words.filter(filled).dictionary_encode()
     owner = owner[filled.to_numpy(zero_copy_only=False)]
-    ids = coded.indices.to_numpy() + 1
+    ids = coded.indices.to_numpy().astype(np.int32) + 1
     lengths = np.bincount(owner, minlength=len(texts))
     starts = np.cumsum(lengths) - lengths
     count = np.where(lengths > 0, 1 + -(-np.maximum(lengths - WINDOW, 0) // STEP), 0)
@@ -49,7 +50,7 @@ def word_windows(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     number = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
     at = number[:, None] * STEP + np.arange(WINDOW)
     inside = at < lengths[text][:, None]
-    padded = np.append(ids, 0)
+    padded = np.append(ids, np.int32(0))
     windows = np.where(inside, padded[np.where(inside, starts[text][:, None] + at, len(ids))], 0)
     return coded.dictionary.to_pylist(), windows, text
 
@@ -96,6 +97,7 @@ class ToxicityNetwork:
                 f"bias_{d}": np.zeros(3 * UNITS, np.float32),
             }
         self.p |= {"look": normal(2 * UNITS, scale=0.3), "out": normal(2 * UNITS, scale=0.3), "base": np.full(1, -2, np.float32)}
+        self.scale = (1.0, 0.0)
         self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
         self.steps = 0
 
@@ -167,10 +169,11 @@ class ToxicityNetwork:
             m += 0.1 * (g[k] - m)
             v += 0.01 * (g[k] ** 2 - v)
             step = m / (1 - 0.9**self.steps) / (np.sqrt(v / (1 - 0.99**self.steps)) + 1e-6)
-            self.p[k] -= (rate * (step + (0.02 * self.p[k] if k in ("word", "run") else 0))).astype(np.float32)
+            table = k in ("word", "run")
+            self.p[k] -= (rate * (TABLE_RATE * (step + TABLE_DECAY * self.p[k]) if table else step)).astype(np.float32)
 
-    def score(self, texts: list[str]) -> np.ndarray:
-        """The probability of every text's worst window."""
+    def worst(self, texts: list[str]) -> np.ndarray:
+        """The logit of every text's worst window."""
         worst = np.full(len(texts), -np.inf)
         words, windows, text = word_windows(texts)
         if words:
@@ -178,12 +181,38 @@ class ToxicityNetwork:
             for at in range(0, len(windows), 8192):
                 part = slice(at, at + 8192)
                 np.maximum.at(worst, text[part], self.forward(vectors, windows[part])[0])
-        return _sigmoid(worst)
-
+        return worst
 
-def train(texts: list[str], toxic: np.ndarray, steps: int = 420, batch: int = 1024) -> ToxicityNetwork:
-    """A network fitted on labelled texts with about ``steps`` updates; small samples are passed over more often."""
+    def score(self, texts: list[str]) -> np.ndarray:
+        """The probability that each text is toxic."""
+        slope, shift = self.scale
+        return _sigmoid(slope * self.worst(texts) + shift)
+
+    def calibrate(self, texts: list[str], toxic: np.ndarray) -> None:
+        """Fit the logistic curve from worst windows to labels of texts that were not trained on."""
+        x = self.worst(texts)
+        y, x = toxic[np.isfinite(x)] > 0, x[np.isfinite(x)]
+        if not 0 < y.sum() < len(y):
+            return
+        target = np.where(y, (y.sum() + 1) / (y.sum() + 2), 1 / ((~y).sum() + 2))
+        inputs, fit = np.stack([x, np.ones(len(x))], 1), np.array([1.0, 0.0])
+        for _ in range(30):
+            p = _sigmoid(inputs @ fit)
+            bend = (inputs * (p * (1 - p))[:, None]).T @ inputs + 0.1 * np.eye(2)
+            fit = fit + np.clip(np.linalg.solve(bend, inputs.T @ (target - p) - 0.1 * (fit - [1, 0])), -1, 1)
+        if fit[0] > 0:
+            self.scale = float(fit[0]), float(fit[1])
+
+
+def train(texts: list[str], toxic: np.ndarray, steps: int = 300, batch: int = 1024) -> ToxicityNetwork:
+    """A network fitted on labelled texts with about ``steps`` updates; small samples are passed over more often.
+
+    Every fifth text is kept from training and calibrates the scores.
+    """
     network, rng = ToxicityNetwork(), np.random.default_rng(SEED)
+    kept = np.arange(len(texts)) % 5 == 4
+    test, test_toxic = [t for t, k in zip(texts, kept) if k], toxic[kept]
+    texts, toxic = [t for t, k in zip(texts, kept) if not k], toxic[~kept]
     words, windows, text = word_windows(texts)
     if not words:
         return network
@@ -205,7 +234,8 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 420, batch: int = 10
             part = chosen[at : at + batch]
             used, local = np.unique(np.append(windows[part], 0), return_inverse=True)
             weights = np.where(labels[part] > 0, rise, 1).astype(np.float32)
-            network.learn([words[i - 1] for i in used[1:]], local[:-1].reshape(-1, WINDOW), labels[part], weights, 0.01 if n < 0.7 * passes else 0.003)
+            network.learn([words[i - 1] for i in used[1:]], local[:-1].reshape(-1, WINDOW), labels[part], weights, RATE if n < 0.7 * passes else 0.3 * RATE)
+    network.calibrate(test, test_toxic)
     network.moments = {}
     return network
 
