@@ -10,14 +10,14 @@ from costshare.llm.near_duplicates import drop_near_duplicates
 from costshare.llm.packing import pack_documents
 from costshare.llm.quality import judge_quality
 from costshare.llm.secrets import redact_secrets
-from costshare.llm.toxicity import THRESHOLD, labelled_sample, score_toxicity, train
+from costshare.llm.toxicity import THRESHOLD, labelled_sample, may_learn_from, score_toxicity, train
 from costshare.session import new_run_dir
 from costshare.sources.tables import read_table, write_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold."""
-    sample = labelled_sample(docs, read_table(spark, sf_dir, "labels"))
+    sample = labelled_sample(docs.where(may_learn_from()), read_table(spark, sf_dir, "labels"))
     score = free_name(docs, "_score")
     scored = score_toxicity(docs, train(sample["text"].tolist(), sample["toxic"].to_numpy()), into=score)
     return scored.where(F.col(score) < THRESHOLD).drop(score)
