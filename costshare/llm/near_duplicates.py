@@ -8,8 +8,8 @@ Every representative has a signature in each of 16 trees. Sorted by signature,
 candidates share a prefix: the search starts with whole signatures and shortens
 the prefix until a pair at the threshold is found with probability 0.995.
 Groups of up to 32 members are compared in full at the shortest prefix;
-larger ones are split by a longer prefix, and what still holds more at full
-length is linked through its first member, so work stays in proportion to the
+larger ones are split by whole signatures, and what still holds more is linked
+through its first member, so work stays in proportion to the
 input. Candidates are then verified on their exact shingle sets.
 
 Words are runs of non-space characters in lower case. Texts under five words are one shingle of
@@ -92,7 +92,7 @@ def candidate_pairs(forest: DataFrame) -> DataFrame:
     """Distinct pairs a < b of ids that share a long enough prefix in some tree."""
     shortest = shortest_prefix()
     left, pairs = forest, None
-    for length in range(shortest, DEPTH + 1):
+    for length in sorted({shortest, DEPTH}):
         keyed = left.withColumn("node", F.xxhash64("tree", F.substring("path", 1, 2 * length)))
         sizes = keyed.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
         sized = keyed.join(sizes, "node")
