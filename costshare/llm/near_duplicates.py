@@ -22,11 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costshare.llm.components import connected_components
-from costshare.llm.expressions import bind, split_words, word_runs
 from costshare.session import new_run_dir
 from costshare.sources.tables import read_table, write_table
 
@@ -36,6 +37,7 @@ TREES = 16
 DEPTH = 8
 RECALL = 0.995
 FULL_COMPARISON = 32
+BATCH = 500
 
 
 def shortest_prefix(similarity: float = SIMILARITY, trees: int = TREES, depth: int = DEPTH, recall: float = RECALL) -> int:
@@ -46,39 +48,76 @@ def shortest_prefix(similarity: float = SIMILARITY, trees: int = TREES, depth: i
     return 1
 
 
-def shingles(text: Column) -> Column:
-    """The distinct shingle hashes of a text, sorted."""
-    words = split_words(F.lower(text), r"\s+")
-    whole = lambda w: F.when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(F.expr("cast(array() as array<bigint>)"))
-    return bind(words, lambda w: F.sort_array(F.array_distinct(F.when(F.size(w) >= SHINGLE_WORDS, word_runs(w, SHINGLE_WORDS)).otherwise(whole(w)))))
-
-
-def signatures(sets: pd.Series) -> np.ndarray:
-    """MinHash values by set, tree and level, as 16-bit numbers."""
-    rng = np.random.default_rng(8)
-    factors = rng.integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) | np.uint64(1)
-    lengths = sets.str.len().to_numpy()
-    flat = np.concatenate([np.asarray(s, dtype=np.int64) for s in sets]).view(np.uint64)
-    starts = np.cumsum([0, *lengths[:-1]])
-    flat = flat ^ (flat >> np.uint64(32))
-    lowest = [np.minimum.reduceat(flat * f, starts) for f in factors]
-    return (np.array(lowest).T >> np.uint64(20)).astype(np.uint16).reshape(len(sets), TREES, DEPTH)
+def shingle_sets(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingle hashes of all texts, text by text, and where each text's part starts."""
+    filled = pa.array([t or "" for t in texts], pa.large_string())
+    lists = pc.utf8_split_whitespace(pc.utf8_lower(filled))
+    words, owner = pc.list_flatten(lists), pc.list_parent_indices(lists).to_numpy()
+    full = pc.greater(pc.binary_length(words), 0)
+    coded, owner = words.filter(full).dictionary_encode(), owner[full.to_numpy(zero_copy_only=False)]
+    if not len(owner):
+        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, int)
+    hashes = pd.util.hash_array(np.array(coded.dictionary.to_pylist(), dtype=object))[coded.indices.to_numpy()]
+    counts = np.bincount(owner, minlength=len(texts))
+    first = np.cumsum(counts) - counts
+    at = np.arange(len(owner)) - first[owner]
+    runs = np.zeros(len(owner), np.uint64)
+    for k in range(SHINGLE_WORDS):
+        inside = at + k < counts[owner]
+        runs[inside] = (runs[inside] ^ hashes[np.flatnonzero(inside) + k]) * np.uint64(0x9E3779B97F4A7C15 + 2 * k)
+    starts = at <= np.maximum(counts[owner] - SHINGLE_WORDS, 0)
+    runs, owner = runs[starts] ^ (runs[starts] >> np.uint64(31)), owner[starts]
+    order = np.lexsort((runs, owner))
+    runs, owner = runs[order], owner[order]
+    new = np.r_[True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])]
+    return runs[new], np.r_[0, np.cumsum(np.bincount(owner[new], minlength=len(texts)))]
+
+
+def _digests(sets: np.ndarray, starts: np.ndarray) -> list[str]:
+    """Size, sum and exclusive-or of each set that is not empty."""
+    total, mixed = np.add.reduceat(sets, starts), np.bitwise_xor.reduceat(sets * np.uint64(0xD6E8FEB86659FD93), starts)
+    return [f"{n}:{a}:{b}" for n, a, b in zip(np.diff(np.r_[starts, len(sets)]), total, mixed)]
+
+
+def signatures(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """MinHash values by set, tree and level, as 16-bit numbers; no set is empty."""
+    factors = np.random.default_rng(8).integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) | np.uint64(1)
+    lowest = [np.minimum.reduceat(sets * f, starts) for f in factors]
+    return (np.array(lowest).T >> np.uint64(20)).astype(np.uint16).reshape(len(starts), TREES, DEPTH)
 
 
 def _signed(keyed: DataFrame) -> DataFrame:
     """Per row with words: id, the digest of its shingle set and its signature, two bytes a level."""
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for at in range(0, len(frame), 500):
-                part = frame.iloc[at : at + 500]
-                yield part[["id", "digest"]].assign(signature=[s.astype(">u2").tobytes() for s in signatures(part["shingles"])])
-
-    hashed = keyed.select("id", shingles(F.col("text")).alias("shingles")).where(F.size("shingles") > 0)
-    return hashed.select("id", _digest().alias("digest"), "shingles").mapInPandas(sign, "id long, digest string, signature binary")
-
+            for at in range(0, len(frame), BATCH):
+                part = frame.iloc[at : at + BATCH]
+                sets, ends = shingle_sets(part["text"])
+                filled = np.flatnonzero(np.diff(ends))
+                if len(filled):
+                    starts = ends[filled]
+                    yield pd.DataFrame({
+                        "id": part["id"].to_numpy()[filled], "digest": _digests(sets, starts),
+                        "signature": [s.astype(">u2").tobytes() for s in signatures(sets, starts)],
+                    })
+
+    return keyed.mapInPandas(sign, "id long, digest string, signature binary")
+
+
+def _sets_of(texts: DataFrame) -> DataFrame:
+    """The shingle sets of rows whose text has the digest in ``own``."""
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for at in range(0, len(frame), BATCH):
+                part = frame.iloc[at : at + BATCH]
+                sets, ends = shingle_sets(part["text"])
+                filled = np.flatnonzero(np.diff(ends))
+                if len(filled):
+                    same = np.array(_digests(sets, ends[filled])) == part["own"].to_numpy()[filled]
+                    rows = filled[same]
+                    yield pd.DataFrame({"id": part["id"].to_numpy()[rows], "shingles": [sets[ends[i] : ends[i + 1]].view(np.int64) for i in rows]})
 
-def _digest() -> Column:
-    return F.concat_ws(":", F.size("shingles"), F.xxhash64("shingles"), F.hash("shingles"))
+    return texts.select("id", "text", "own").mapInPandas(cut, "id long, shingles array<long>")
 
 
 def _forest(representatives: DataFrame) -> DataFrame:
@@ -127,10 +166,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     pairs = keep(candidate_pairs(_forest(folded)))
     wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
     texts = keyed.join(folded.join(wanted, "id", "left_semi").select("id", F.col("digest").alias("own")), "id")
-    sets = keep(
-        texts.select("id", "own", shingles(F.col("text")).alias("shingles")).where(F.col("own") == _digest())
-        .groupBy("id").agg(F.max("shingles").alias("shingles"))
-    )
+    sets = keep(_sets_of(texts).dropDuplicates(["id"]))
     shared = F.size(F.array_intersect("x", "y"))
     links = keep(
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
