@@ -20,10 +20,15 @@ def project_pieces(projects: Column | str) -> Column:
     return F.split(c, PROJECT_SEPARATOR, -1)
 
 
+def decimal_number(text: Column) -> Column:
+    """The value of a decimal number, or null; ``50d``, ``NaN`` and hexadecimal text are none."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def resolved_share(pct: Column | str, pieces: Column) -> Column:
     """Share as a double: ``100 / size(pieces)`` for ``Equal``, else the number."""
     c = F.col(pct) if isinstance(pct, str) else pct
     return (
         F.when(c == F.lit(EQUAL_SHARE), F.lit(100.0) / F.size(pieces))
-        .otherwise(c.try_cast("double"))
+        .otherwise(decimal_number(c))
     )

@@ -13,5 +13,6 @@ def tag_value(tags: Column | str, key: str) -> Column:
     key. The text is kept exactly as written: commas, spaces, non-ASCII.
     """
     c = F.col(tags) if isinstance(tags, str) else tags
-    parsed = F.from_json(c, f"struct<`{key}`: string>", {"mode": "PERMISSIVE"})
-    return parsed.getField(key)
+    # As the only element of an array, so that text after the object is an error too.
+    parsed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<struct<`{key}`: string>>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0).getField(key))

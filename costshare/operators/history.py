@@ -6,7 +6,7 @@ from its own version date to the next greater version of the same key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costshare.operators.latest import latest_per_key
@@ -79,9 +79,10 @@ def totals_after_each_batch(versioned: DataFrame, batch: str = "batch_date") ->
     Batches are applied in ``batch`` order. Instead of rebuilding the ledger
     once per batch, each key's winning row is tracked as batches arrive; a
     change of winner moves the group total by the difference. Sums are kept
-    as exact decimals (a cost that has no decimal form, NaN or infinite,
-    counts as unpriced) so the running totals carry no rounding drift, and the
-    work grows with the rows, not with batches times keys.
+    as exact decimals, very large costs in a second decimal without fraction,
+    so the running totals carry no rounding drift; NaN and infinite costs are
+    counted and decide the total while they are current. The work grows with
+    the rows, not with batches times keys.
     """
     rows = versioned.filter(F.col(GROUP).isNotNull() & F.col(batch).isNotNull())
     exact = "decimal(38,18)"
@@ -95,25 +96,33 @@ def totals_after_each_batch(versioned: DataFrame, batch: str = "batch_date") ->
     ).withColumn("previous", F.lag("winner").over(key_w))
     new_cost = F.col(f"winner.{COST}")
     old_cost = F.col(f"previous.{COST}")
-    deltas = running.select(
-        GROUP,
-        batch,
-        (F.coalesce(new_cost.try_cast(exact), F.lit(0).cast(exact))
-         - F.coalesce(old_cost.try_cast(exact), F.lit(0).cast(exact))).alias("d_sum"),
-        (new_cost.isNotNull().cast("int") - F.coalesce(old_cost.isNotNull().cast("int"), F.lit(0))).alias("d_priced"),
-    )
-    per_group = deltas.groupBy(GROUP, batch).agg(
-        F.sum("d_sum").alias("d_sum"), F.sum("d_priced").alias("d_priced")
-    )
+    def parts(cost: Column) -> dict[str, Column]:
+        fits, finite = F.abs(cost) < 1e20, F.abs(cost) < float("inf")
+        fine, coarse = cost.try_cast(exact), cost.try_cast("decimal(38,0)")
+        flag = lambda test: F.coalesce(test, F.lit(False)).cast("int")
+        return {
+            "fine": F.coalesce(F.when(fits, fine), F.lit(0).cast(exact)),
+            "coarse": F.coalesce(F.when(finite & ~fits, coarse), F.lit(0).cast("decimal(38,0)")),
+            "beyond": F.coalesce(F.when(finite & coarse.isNull(), cost), F.lit(0.0)),
+            "nan": flag(F.isnan(cost)),
+            "up": flag(cost == float("inf")),
+            "down": flag(cost == float("-inf")),
+            "priced": flag(cost.isNotNull()),
+        }
+
+    new, old = parts(new_cost), parts(old_cost)
+    deltas = running.select(GROUP, batch, *[(new[p] - old[p]).alias(p) for p in new])
+    per_group = deltas.groupBy(GROUP, batch).agg(*[F.sum(p).alias(p) for p in new])
     group_w = Window.partitionBy(GROUP).orderBy(batch).rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = per_group.select(
-        GROUP,
-        batch,
-        F.sum("d_sum").over(group_w).alias("total"),
-        F.sum("d_priced").over(group_w).alias("priced"),
+    cumulative = per_group.select(GROUP, batch, *[F.sum(p).over(group_w).alias(p) for p in new])
+    total = (
+        F.when((F.col("nan") > 0) | ((F.col("up") > 0) & (F.col("down") > 0)), F.lit(float("nan")))
+        .when(F.col("up") > 0, F.lit(float("inf")))
+        .when(F.col("down") > 0, F.lit(float("-inf")))
+        .otherwise(F.col("fine").cast("double") + F.col("coarse").cast("double") + F.col("beyond"))
     )
     return cumulative.select(
         F.col(batch),
         GROUP,
-        F.when(F.col("priced") > 0, F.col("total").cast("double")).alias("TotalBilling"),
+        F.when(F.col("priced") > 0, total).alias("TotalBilling"),
     )

@@ -17,6 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from costshare.session import new_run_dir
+from costshare.sources.tables import write_table
+
 _WINNER = "__winner"
 
 
@@ -74,6 +77,9 @@ def rank_versions(
     positioned = spread.withColumn("__part", F.spark_partition_id()).withColumn(
         "__pos", F.monotonically_increasing_id()
     )
+    # Stored once: both sides of the join below must see the same task numbers,
+    # and a sampled range shuffle that runs twice may deal rows differently.
+    positioned = write_table(positioned, new_run_dir(df.sparkSession, "ranked-rows"))
     segments = positioned.groupBy("__part", *keys).agg(
         F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__size")
     )

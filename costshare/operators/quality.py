@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costshare.functions.shares import project_pieces
+from costshare.functions.shares import decimal_number, project_pieces
 from costshare.functions.versions import billing_version, rule_version
 from costshare.operators.latest import latest_per_key
 from costshare.schemas import COST, DAY, EQUAL_SHARE, GROUP, SOURCE_FILE, VERSION
@@ -37,7 +37,7 @@ def rule_problems(rules: DataFrame) -> DataFrame:
     """Rule rows with every problem found in each, as a sorted array."""
     pieces = F.transform(project_pieces("projects"), lambda p: F.trim(p))
     pct = F.col("allocation_pct")
-    is_number = pct.try_cast("double").isNotNull()
+    is_number = decimal_number(pct).isNotNull()
     listed = F.col("projects").isNotNull()
     problems = F.array_compact(
         F.array(

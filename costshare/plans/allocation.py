@@ -213,7 +213,7 @@ def unbilled_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = current_rules(rules_input(spark, tables_dir))
     billed = billing_input(spark, tables_dir).select(F.col(GROUP).alias("resource_group")).filter(
         F.col("resource_group").isNotNull()
-    )
+    ).distinct()
     return current.join(billed, "resource_group", "left_anti").select(
         "resource_group", "projects", "allocation_pct", "latestDate"
     )

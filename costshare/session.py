@@ -42,7 +42,7 @@ def build_session(master: str = "local[*]", app_name: str = "costshare", shuffle
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
         # Listing many files or folders runs a Spark job of one task per
-        # path by default (up to 10,000); see limit_listing_tasks.
+        # path by default (up to 10,000), which costs small batches most of their time.
         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(LISTING_TASKS))
         .config("spark.ui.enabled", "false")
     )
@@ -82,26 +82,10 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-LISTING_CONF = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 # Tasks Spark may use to list the files or folders of one read.
 LISTING_TASKS = 64
 
 
-def limit_listing_tasks(spark: SparkSession, tasks: int = LISTING_TASKS) -> None:
-    """Cap the tasks Spark uses to list many files or folders.
-
-    Spark lists more than a few dozen paths with a job of one task per path
-    (up to 10,000): each micro-batch of a file stream looks its files up
-    again, and reading a table of one folder per group lists every folder.
-    Those jobs were most of the time of small batches and of group-partitioned
-    reads. The setting is only ever lowered, never raised.
-    """
-    current = int(spark.conf.get(LISTING_CONF, "10000"))
-    if current > tasks:
-        spark.conf.set(LISTING_CONF, str(tasks))
-
-
 def default_parallelism(spark: SparkSession) -> int:
     """Number of task slots of the cluster (cores), for explicit fan-outs."""
     try:

@@ -133,7 +133,7 @@ def test_project_lists_and_shares_match_plain_string_rules(spark, rows):
         st.tuples(
             st.sampled_from(["", "Billing Report ", "billing report ", "Report "]),
             st.integers(min_value=0, max_value=39),
-            st.sampled_from(["Jan", "jan", "FEB", "feb", "Mar", "apr", "Jun", "Sep", "dec", "Foo", "January", "Sept"]),
+            st.sampled_from(["Jan", "jan", "FEB", "feb", "Mar", "apr", "Jun", "Sep", "dec", "Foo", "January", "Sept", "123", "J4n"]),
             st.sampled_from([2023, 2024, 2025]),
             st.booleans(),
         ),
@@ -142,23 +142,22 @@ def test_project_lists_and_shares_match_plain_string_rules(spark, rows):
     )
 )
 def test_sheet_titles_match_python_date_parsing(spark, parts):
-    import re
-
     from pyspark.sql import functions as F
 
-    from costshare.functions.titles import DATED_TITLE_PATTERN, sheet_report_date, sheet_title_is_dated
+    from costshare.functions.titles import sheet_report_date, sheet_title_is_dated
 
-    titles = [f"{prefix}{(f'{day:02d}' if pad else str(day))} {month} {year}" for prefix, day, month, year, pad in parts]
+    titles = {f"{prefix}{(f'{day:02d}' if pad else str(day))} {month} {year}": (prefix, day, month, year) for prefix, day, month, year, pad in parts}
     got = spark.createDataFrame([(t,) for t in titles], "t string").select(
         "t", sheet_title_is_dated(F.col("t")).alias("dated"), sheet_report_date(F.col("t")).alias("day")
     ).collect()
     for r in got:
-        m = re.match(DATED_TITLE_PATTERN, r.t)
-        assert r.dated == bool(m), r.t
+        prefix, day, month, year = titles[r.t]
+        dated = prefix in ("", "Billing Report ") and len(month) == 3 and month.isalpha()
+        assert r.dated == dated, r.t
         expected = None
-        if m:
+        if dated:
             try:
-                expected = dt.datetime.strptime(" ".join(m.groups()), "%d %b %Y").date()
+                expected = dt.datetime.strptime(f"{day} {month} {year}", "%d %b %Y").date()
             except ValueError:
                 expected = None
         assert r.day == expected, r.t
