@@ -230,8 +230,9 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 300, batch: int = 10
         chosen = np.flatnonzero(highest | ((labels == 0) & (rng.random(len(text)) < 0.15)))
         rng.shuffle(chosen)
         rise = max(1.0, (labels[chosen] == 0).sum() / max(1, (labels[chosen] == 1).sum()) / 3)
-        for at in range(0, len(chosen), batch):
-            part = chosen[at : at + batch]
+        size = int(np.clip(len(chosen) // 8, 64, batch))
+        for at in range(0, len(chosen), size):
+            part = chosen[at : at + size]
             used, local = np.unique(np.append(windows[part], 0), return_inverse=True)
             weights = np.where(labels[part] > 0, rise, 1).astype(np.float32)
             network.learn([words[i - 1] for i in used[1:]], local[:-1].reshape(-1, WINDOW), labels[part], weights, RATE if n < 0.7 * passes else 0.3 * RATE)
