@@ -14,6 +14,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark import SparkFiles
@@ -27,7 +28,8 @@ from costshare.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 20_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+CHUNK = 500  # texts held as tokens at a time
 SHORT_WORD = 200
 
 
@@ -169,7 +171,9 @@ def encode_texts(documents: DataFrame, text: str = "text", into: str = "ids", pa
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = encoder(path, lexicon)
         for texts in batches:
-            yield pd.Series([coder.encode(t or "") for t in texts])
+            for at in range(0, len(texts), CHUNK):
+                part = texts.iloc[at : at + CHUNK]
+                yield pd.Series([np.array(coder.encode(t or ""), dtype=np.int32) for t in part], dtype=object)
 
     return documents.withColumn(into, encode(F.col(text)))
 
@@ -182,7 +186,9 @@ def decode_ids(encoded: DataFrame, ids: str = "ids", into: str = "decoded", path
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = encoder(path)
         for lists in batches:
-            yield pd.Series([coder.decode([] if x is None else x.tolist()) for x in lists], dtype=object)
+            for at in range(0, len(lists), CHUNK):
+                part = lists.iloc[at : at + CHUNK]
+                yield pd.Series([coder.decode([] if x is None else x.tolist()) for x in part], dtype=object)
 
     return encoded.withColumn(into, decode(F.col(ids)))
 
