@@ -11,8 +11,11 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,7 +24,6 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costshare.llm.expressions import split_words
 from costshare.llm.lexicon import Lexicon, compile_lexicon
 from costshare.session import new_run_dir
 from costshare.sources.tables import read_table
@@ -44,6 +46,20 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+class KnownWords(dict):
+    """Ids by word; a missing word is encoded once, and a full table starts anew."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        ids = self[word] = self._encode(word)
+        return ids
+
+
 class WordEncoder:
     """Encodes and decodes texts with one vocabulary file."""
 
@@ -56,10 +72,13 @@ class WordEncoder:
         self.tokens = {i: t for t, i in (self.vocabulary | self.special).items()}
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.find_words = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")).findall
+        # The same pattern for lower-case ASCII text, where it is quicker.
+        plain = pattern.replace(r"\s", r"\x09-\x0d\x20").replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9")
+        self.find_plain_words = re.compile(plain).findall
         self.find_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.letters = _byte_letters()
         self.lexicon = lexicon
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = KnownWords(self.word_ids)
 
     def merge(self, word: str) -> tuple[int, ...]:
         """Ids of one word by applying the merges: best rank first, leftmost first."""
@@ -101,14 +120,9 @@ class WordEncoder:
         return tuple(self.vocabulary[p] for p in parts if p is not None)
 
     def word_ids(self, word: str) -> tuple[int, ...]:
-        ids = self.known.get(word)
-        if ids is None:
-            found = self.lexicon.get(word) if self.lexicon else None
-            ids = tuple(found) if found is not None else self.merge(word)
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-            self.known[word] = ids
-        return ids
+        """Ids of one word, from the lexicon where it has the word."""
+        found = self.lexicon.get(word) if self.lexicon else None
+        return tuple(found) if found is not None else self.merge(word)
 
     def words(self, text: str) -> list[tuple[int, ...]]:
         """Ids of a text, word by word."""
@@ -118,29 +132,32 @@ class WordEncoder:
             if piece in self.special:
                 out.append((self.special[piece],))
                 continue
-            if not piece.isascii():
+            if piece.isascii():
+                found = self.find_plain_words(piece.lower())
+            else:
                 # Letters are lowered one by one, so a final sigma stays an ordinary one.
-                piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ")
-            out += map(self.word_ids, self.find_words(piece.lower()))
+                found = self.find_words(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower())
+            out += map(self.known.__getitem__, found)
         return out
 
     def encode(self, text: str) -> list[int]:
-        return [i for ids in self.words(text) for i in ids]
+        return list(chain.from_iterable(self.words(text)))
 
     def decode(self, ids: list[int]) -> str:
         """The tokens joined by spaces, as these vocabularies name no decoder."""
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
 def encoder(path: str, lexicon_file: str | None = None) -> WordEncoder:
-    """The encoder of one task, with the lexicon mapped from the file that its executor was sent."""
+    """The encoder of a worker process, kept for its next tasks, with the lexicon mapped from the file that its executor was sent."""
     return WordEncoder(path, Lexicon(SparkFiles.get(lexicon_file)) if lexicon_file else None)
 
 
 def frequent_words(documents: DataFrame, text: str = "text", limit: int = LEXICON_WORDS) -> list[str]:
     """The most frequent words over all documents; at most ``limit``, which bounds the lexicon."""
-    words = documents.select(F.explode(split_words(F.lower(text), r"[^\p{L}]+")).alias("word"))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit)
+    words = documents.select(F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word"))
+    top = words.where("word != ''").groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit)
     return [row["word"] for row in top.collect()]
 
 
