@@ -33,6 +33,10 @@ LEXICON_WORDS = 20_000
 CACHED_WORDS = 200_000
 CHUNK = 500  # texts held as tokens at a time
 SHORT_WORD = 200
+ID_BITS = 24
+ID_MASK = (1 << ID_BITS) - 1
+NO_MERGE = 1 << 62
+GONE = -1
 
 
 def vocabulary_path() -> str:
@@ -67,7 +71,9 @@ class WordEncoder:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.vocabulary = spec["model"]["vocab"]
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(spec["model"]["merges"])}
+        # Two neighbouring ids, as one number, to the rank of their merge and the merged id, as one number too.
+        ids = self.vocabulary
+        self.merges = {ids[a] << ID_BITS | ids[b]: rank << ID_BITS | ids[a + b] for rank, (a, b) in enumerate(spec["model"]["merges"])}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in (self.vocabulary | self.special).items()}
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
@@ -76,48 +82,51 @@ class WordEncoder:
         plain = pattern.replace(r"\s", r"\x09-\x0d\x20").replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9")
         self.find_plain_words = re.compile(plain).findall
         self.find_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.letters = _byte_letters()
+        self.letters = [ids[letter] for letter in _byte_letters()]
+        self.last_letters = [ids[f"{letter}</w>"] for letter in _byte_letters()]
         self.lexicon = lexicon
         self.known = KnownWords(self.word_ids)
 
     def merge(self, word: str) -> tuple[int, ...]:
         """Ids of one word by applying the merges: best rank first, leftmost first."""
-        parts = [self.letters[b] for b in word.encode()]
-        parts[-1] += "</w>"
+        data = word.encode()
+        parts = [self.letters[b] for b in data]
+        parts[-1] = self.last_letters[data[-1]]
         if len(parts) > SHORT_WORD:
             return self._merge_long(parts)
-        rank, last = self.ranks.get, len(self.ranks)
-        ranks = [rank(pair, last) for pair in zip(parts, parts[1:])]
-        while ranks and (best := min(ranks)) < last:
-            at = ranks.index(best)
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
+        merge = self.merges.get
+        found = [merge(a << ID_BITS | b, NO_MERGE) for a, b in zip(parts, parts[1:])]
+        while found and (best := min(found)) < NO_MERGE:
+            at = found.index(best)
+            parts[at] = new = best & ID_MASK
+            del parts[at + 1], found[at]
             if at:
-                ranks[at - 1] = rank((parts[at - 1], parts[at]), last)
-            if at < len(ranks):
-                ranks[at] = rank((parts[at], parts[at + 1]), last)
-        return tuple([self.vocabulary[p] for p in parts])
+                found[at - 1] = merge(parts[at - 1] << ID_BITS | new, NO_MERGE)
+            if at < len(found):
+                found[at] = merge(new << ID_BITS | parts[at + 1], NO_MERGE)
+        return tuple(parts)
 
-    def _merge_long(self, parts: list[str | None]) -> tuple[int, ...]:
+    def _merge_long(self, parts: list[int]) -> tuple[int, ...]:
         """The same merges with the pairs on a heap, so that endless runs of one sign stay cheap."""
         after = [*range(1, len(parts)), -1]
         before = [*range(-1, len(parts) - 1)]
-        pairs = [(self.ranks[pair], i, pair) for i, pair in enumerate(zip(parts, parts[1:])) if pair in self.ranks]
+        joined = [a << ID_BITS | b for a, b in zip(parts, parts[1:])]
+        pairs = [(self.merges[pair], i, pair) for i, pair in enumerate(joined) if pair in self.merges]
         heapq.heapify(pairs)
         while pairs:
-            _, at, pair = heapq.heappop(pairs)
+            best, at, pair = heapq.heappop(pairs)
             right = after[at]
-            if right < 0 or (parts[at], parts[right]) != pair:
+            if right < 0 or parts[at] << ID_BITS | parts[right] != pair:
                 continue
-            parts[at], parts[right] = pair[0] + pair[1], None
+            parts[at], parts[right] = best & ID_MASK, GONE
             after[at] = after[right]
             after[right] = -1
             if after[at] >= 0:
                 before[after[at]] = at
             for left, i in ((before[at], at), (at, after[at])):
-                if left >= 0 and i >= 0 and (new := (parts[left], parts[i])) in self.ranks:
-                    heapq.heappush(pairs, (self.ranks[new], left, new))
-        return tuple(self.vocabulary[p] for p in parts if p is not None)
+                if left >= 0 and i >= 0 and (new := parts[left] << ID_BITS | parts[i]) in self.merges:
+                    heapq.heappush(pairs, (self.merges[new], left, new))
+        return tuple([p for p in parts if p != GONE])
 
     def word_ids(self, word: str) -> tuple[int, ...]:
         """Ids of one word, from the lexicon where it has the word."""
