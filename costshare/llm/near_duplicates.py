@@ -4,13 +4,13 @@ Documents are sets of five-word shingles; two are linked when the Jaccard
 similarity of their sets is 0.8 or more. Equal sets are folded into one
 representative first, so thousands of copies cost as much as one.
 
-Every representative has a signature in each of 16 trees. Sorted by signature,
-candidates share a prefix: the search starts with whole signatures and shortens
-the prefix until a pair at the threshold is found with probability 0.995.
-Groups of up to 32 members are compared in full at the shortest prefix;
-larger ones are split by whole signatures, and what still holds more is linked
-through its first member, so work stays in proportion to the
-input. Candidates are then verified on their exact shingle sets.
+Every representative has a signature in each of 16 trees. Candidates share a
+node, which is a prefix of their signatures in one tree, short enough that a pair at
+the threshold is found with probability 0.995. All members of a node are
+compared with each other on their exact shingle sets, however many they are.
+Nodes of up to 32 members give pairs to be joined with their sets. Larger ones are
+dealt into blocks, and each two blocks are compared at once; only the number of
+links of each member and the groups they form leave that step, not the pairs.
 
 Words are runs of non-space characters in lower case. Texts under five words are one shingle of
 all their words. Null and wordless texts are linked to nothing.
@@ -36,7 +36,10 @@ SIMILARITY = 0.8
 TREES = 16
 DEPTH = 8
 RECALL = 0.995
-FULL_COMPARISON = 32
+PAIRED_MEMBERS = 32
+BLOCK_MEMBERS = 512
+BLOCK_SHINGLES = 2_000_000
+COLUMNS = 4096
 BATCH = 500
 
 
@@ -127,25 +130,90 @@ def _forest(representatives: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(forest: DataFrame) -> DataFrame:
-    """Distinct pairs a < b of ids that share a long enough prefix in some tree."""
-    shortest = shortest_prefix()
-    left, pairs = forest, None
-    for length in sorted({shortest, DEPTH}):
-        keyed = left.withColumn("node", F.xxhash64("tree", F.substring("path", 1, 2 * length)))
-        sizes = keyed.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
-        sized = keyed.join(sizes, "node")
-        small = sized.where(F.col("size") <= FULL_COMPARISON).select("node", "id")
-        members = small.groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        within = members.select(F.explode(F.flatten(F.transform("ids", lambda a, i: F.transform(
-            F.slice("ids", i + 2, F.size("ids")), lambda b: F.struct(a.alias("a"), b.alias("b"))
-        )))).alias("pair")).select("pair.*")
-        pairs = within if pairs is None else pairs.unionByName(within)
-        large = sized.where(F.col("size") > FULL_COMPARISON)
-        if length == DEPTH:
-            pairs = pairs.unionByName(large.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")))
-        left = large.select("id", "tree", "path")
-    return pairs.distinct()
+def shared_nodes(forest: DataFrame) -> DataFrame:
+    """Node, its size and the id of every member, for nodes of more than one member."""
+    keyed = forest.select("id", F.xxhash64("tree", F.substring("path", 1, 2 * shortest_prefix())).alias("node"))
+    return keyed.join(keyed.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node")
+
+
+def candidate_pairs(small: DataFrame) -> DataFrame:
+    """Distinct pairs a < b of ids that share a node."""
+    members = small.groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    return members.select(F.explode(F.flatten(F.transform("ids", lambda a, i: F.transform(
+        F.slice("ids", i + 2, F.size("ids")), lambda b: F.struct(a.alias("a"), b.alias("b"))
+    )))).alias("pair")).select("pair.*").distinct()
+
+
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``left`` shares with each set of ``right``."""
+    counts = np.zeros((len(left), len(right)), np.int64)
+    sides = [(np.concatenate(s), np.repeat(np.arange(len(s)), [len(x) for x in s])) for s in (left, right)]
+    common = np.intersect1d(sides[0][0], sides[1][0])
+    if not len(common):
+        return counts
+    placed = []
+    for values, rows in sides:
+        columns = np.minimum(np.searchsorted(common, values), len(common) - 1)
+        known = common[columns] == values
+        columns, rows = columns[known], rows[known]
+        order = np.argsort(columns, kind="stable")
+        placed.append((columns[order], rows[order]))
+    for at in range(0, len(common), COLUMNS):
+        width, tables = min(COLUMNS, len(common) - at), []
+        for (columns, rows), size in zip(placed, counts.shape):
+            low, high = np.searchsorted(columns, [at, at + width])
+            table = np.zeros((size, width), np.float32)
+            table[rows[low:high], columns[low:high] - at] = 1
+            tables.append(table)
+        counts += (tables[0] @ tables[1].T).astype(np.int64)
+    return counts
+
+
+def _first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each member of a symmetric table of links, the first member that it is connected to."""
+    first = np.full(len(linked), -1)
+    for i in range(len(linked)):
+        new = np.array([i]) if first[i] < 0 else np.zeros(0, int)
+        while len(new):
+            first[new] = i
+            new = np.flatnonzero(linked[new].any(axis=0) & (first < 0))
+    return first
+
+
+def _compare_blocks(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+    """Links between two blocks of a node, or within one, without pairs that also share a lower large node."""
+    node, i, j = key
+    frame = frame.sort_values("id")
+    block, ids, shingles = frame["block"].to_numpy(), frame["id"].to_numpy(), frame["shingles"].to_numpy()
+    lower = [n[n < node] for n in frame["nodes"]]
+    a, b = np.flatnonzero(block == i), np.flatnonzero(block == j)
+    linked = np.zeros((len(frame), len(frame)), bool)
+    if len(a) and len(b):
+        sizes = np.array([len(s) for s in shingles])
+        shared = common_counts([shingles[k] for k in a], [shingles[k] for k in b])
+        alike = shared >= SIMILARITY * (sizes[a][:, None] + sizes[b] - shared)
+        linked[np.ix_(a, b)] = alike & (common_counts([lower[k] for k in a], [lower[k] for k in b]) == 0)
+        linked |= linked.T
+        np.fill_diagonal(linked, False)
+    found = pd.DataFrame({"id": ids, "n_links": linked.sum(axis=1), "first": ids[_first_reached(linked)]})
+    return found[found["n_links"] > 0]
+
+
+def links_in_large_nodes(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per member and two blocks: id, its number of links there and the least id that it is connected to.
+
+    Every linked pair is counted once, in the lowest of the large nodes that it shares.
+    """
+    sized = large.select("node", "id").join(sets, "id")
+    blocks = sized.groupBy("node").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_MEMBERS, F.sum(F.size("shingles")) / BLOCK_SHINGLES
+    )).alias("blocks"))
+    placed = sized.join(blocks, "node").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return (
+        dealt.select("node", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "nodes", "shingles")
+        .groupBy("node", "i", "j").applyInPandas(_compare_blocks, "id long, n_links long, first long")
+    )
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -163,22 +231,29 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     members = signed.groupBy("id").agg(F.max(F.struct("digest", "signature")).alias("own")).select("id", "own.*")
     folded = keep(members.groupBy("digest").agg(F.min(F.struct("id", "signature")).alias("first")).select("digest", "first.*"))
 
-    pairs = keep(candidate_pairs(_forest(folded)))
-    wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+    nodes = keep(shared_nodes(_forest(folded)))
+    large = nodes.where(F.col("size") > PAIRED_MEMBERS)
+    pairs = keep(candidate_pairs(nodes.where(F.col("size") <= PAIRED_MEMBERS)))
+    wanted = nodes.select("id").distinct()
     texts = keyed.join(folded.join(wanted, "id", "left_semi").select("id", F.col("digest").alias("own")), "id")
-    sets = keep(_sets_of(texts).dropDuplicates(["id"]))
+    in_large = large.groupBy("id").agg(F.collect_list("node").alias("nodes"))
+    sets = keep(_sets_of(texts).dropDuplicates(["id"]).join(in_large, "id", "left"))
     shared = F.size(F.array_intersect("x", "y"))
     links = keep(
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"), F.col("nodes").alias("in_a")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"), F.col("nodes").alias("in_b")), "b")
+        .where(~F.coalesce(F.arrays_overlap("in_a", "in_b"), F.lit(False)))
         .where(shared >= SIMILARITY * (F.size("x") + F.size("y") - shared))
         .select("a", "b")
     )
-    ends = links.select(F.col("a").alias("set_id")).unionByName(links.select(F.col("b").alias("set_id")))
-    counted = ends.groupBy("set_id").agg(F.count("*").alias("n_links"))
+    grouped = keep(links_in_large_nodes(large, sets.where("nodes is not null")))
+    one = F.lit(1).cast("long").alias("n_links")
+    ends = links.select(F.col("a").alias("set_id"), one).unionByName(links.select(F.col("b").alias("set_id"), one))
+    counted = ends.unionByName(grouped.select(F.col("id").alias("set_id"), "n_links")).groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+    edges = links.unionByName(grouped.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")))
     classes = (
         folded.select("digest", F.col("id").alias("set_id")).join(counted, "set_id", "left")
-        .join(connected_components(links).withColumnRenamed("id", "set_id"), "set_id", "left")
+        .join(connected_components(edges).withColumnRenamed("id", "set_id"), "set_id", "left")
     )
     found = members.select("id", "digest").join(classes, "digest")
     return keyed.select("id").distinct().join(found, "id", "left").select(

@@ -126,6 +126,26 @@ def test_near_duplicates_equal_all_pairs(spark, odd, none):
     assert near_duplicates.drop_near_duplicates(odd).count() == odd.count() - 2 and near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_large_families_of_near_copies_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 40)
+    base, texts = prose(200).split(), []
+    for _ in range(150):
+        words = list(base)
+        for at in RNG.sample(range(200), RNG.randint(1, 4)):
+            words[at] = prose(1) + "x"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    alike = [[a != b and len(x & y) >= 0.8 * len(x | y) for b, y in enumerate(sets)] for a, x in enumerate(sets)]
+    rows = near_duplicates.near_duplicates(spark.createDataFrame([(i, t, "", "", 0) for i, t in enumerate(texts)], DOCUMENTS)).collect()
+    expected, got = [sum(a) for a in alike], {r.doc_id: r.n_links for r in rows}
+    assert max(expected) > 32 and all(got[i] <= n for i, n in enumerate(expected))
+    assert sum(got.values()) >= near_duplicates.RECALL * sum(expected)
+    first = list(range(len(texts)))
+    for _ in texts:
+        first = [min([first[a], *(first[b] for b, near in enumerate(row) if near)]) for a, row in enumerate(alike)]
+    assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(first))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("select 100L, 101L"))
     assert {r.component for r in components.connected_components(edges).where("id <= 60").collect()} == {1}
