@@ -146,6 +146,20 @@ def test_large_families_of_near_copies_equal_all_pairs(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(first))
 
 
+def test_pairs_near_the_threshold_are_found_in_large_groups(spark):
+    base, rows = prose(204).split(), []
+    for i in range(120):
+        words = list(base)
+        # Two changed words of their own, so that any two texts share 180 to 190 of their 200 shingles.
+        for at in (5 + i % 90, 105 + i * 7 % 90):
+            words[at] = f"changed{i}"
+        rows.append((i, " ".join(words), "", "", 0))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (r[1].split() for r in rows)]
+    alike = sum(a != b and len(x & y) >= 0.8 * len(x | y) for a, x in enumerate(sets) for b, y in enumerate(sets))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCUMENTS)).agg(F.sum("n_links")).first()[0]
+    assert alike == 120 * 119 and near_duplicates.RECALL * alike <= found <= alike
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("select 100L, 101L"))
     assert {r.component for r in components.connected_components(edges).where("id <= 60").collect()} == {1}
