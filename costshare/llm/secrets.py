@@ -38,16 +38,19 @@ PATTERNS = [
 HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 
 # Encodings from narrow to wide: the signs they use, in classes, with each sign's value by position.
+# Where only letters occur, the classes part letters that are common in words from rarer ones.
 ENCODINGS = {
     "hex": ("0123456789", "abcdef"),
     "HEX": ("0123456789", "ABCDEF"),
+    "letters": ("aeinorst", "cdghlmu", "bfjkpqvwxyz"),
+    "LETTERS": ("AEINORST", "CDGHLMU", "BFJKPQVWXYZ"),
     "base32": ("ABCDEFGHIJKLM", "NOPQRSTUVWXYZ", "234567"),
     "base36": ("0123456789", "abcdefghijklm", "nopqrstuvwxyz"),
     "BASE36": ("0123456789", "ABCDEFGHIJKLM", "NOPQRSTUVWXYZ"),
+    "Letters": ("AEINORST", "BCDFGHJKLMPQUVWXYZ", "aeinorst", "bcdfghjklmpquvwxyz"),
     "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", "+/-_"),
 }
-DIGIT = re.compile(r"[0-9]")
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{20,}")
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 LENGTHS = (20, 24, 32, 48, 64)  # lower ends of the length classes
 BINS = 20
 FALSE_DISCOVERIES = 0.05
@@ -103,8 +106,6 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 def random_tokens(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, str, float]]:
     """Start, end, encoding and p-value of the long tokens that touch no span of ``taken``."""
-    if not DIGIT.search(text):
-        return
     for m in TOKEN.finditer(text):
         if not any(start < m.end() and m.start() < end for _, start, end in taken):
             yield m.start(), m.end(), *randomness(m.group())

@@ -114,6 +114,17 @@ def test_secrets_and_their_spans(spark, odd, none):
     assert secrets.redact_secrets(odd).exceptAll(odd).count() == 0 and secrets.redact_secrets(none).count() == 0
 
 
+def test_random_tokens_need_no_digit():
+    # Made-up keys of letters only, beside ordinary long words.
+    rng = random.Random(4)
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"):
+        keys = ["".join(rng.choices(letters, k=32)) for _ in range(200)]
+        likely = [p >= 0.05 for key in keys for _, _, _, p in secrets.random_tokens(f"key {key} end", [])]
+        assert len(likely) == 200 and sum(likely) > 180
+    words = "internationalization Geschwindigkeitsbegrenzung getElementsByTagNameAndClass some-words-joined-by-hyphens"
+    assert [p < 0.05 for _, _, _, p in secrets.random_tokens(words, [])] == [True] * 4
+
+
 def test_near_duplicates_equal_all_pairs(spark, odd, none):
     texts = []
     for _ in range(12):
