@@ -10,7 +10,8 @@ Per encoding and length class, counts of p-values over all documents tell how
 many tokens above a p-value are not random: those beyond the share that a
 uniform spread allows. The lowest p-value that keeps this false-discovery rate under
 5% becomes the threshold of that class, so short tokens, on which the tests
-are weak, need more evidence.
+are weak, need more evidence. Classes with few random tokens cannot tell their share:
+there a p-value of 0.05 is enough, unless ordinary tokens of the class reach it as well.
 
 Null and empty texts hold no secret. Positions are code points, end exclusive.
 """
@@ -54,6 +55,7 @@ TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 LENGTHS = (20, 24, 32, 48, 64)  # lower ends of the length classes
 BINS = 20
 FALSE_DISCOVERIES = 0.05
+FEW = 20  # tokens in the upper half of the p-values, below which their number is no estimate
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -111,6 +113,18 @@ def random_tokens(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tupl
             yield m.start(), m.end(), *randomness(m.group())
 
 
+def threshold(seen: np.ndarray) -> float | None:
+    """The least accepted p-value of a class with these counts by bin; none where it holds no random token."""
+    upper = seen[BINS // 2 :].sum()
+    # A few random tokens can all lie in the lower half by chance, so two more than seen are allowed for.
+    per_bin = (upper + 2 if upper < FEW else upper) / (BINS - BINS // 2)
+    for low in range(1 if upper < FEW else 0, BINS):
+        accepted = seen[low:].sum()
+        if accepted and accepted - per_bin * (BINS - low) <= FALSE_DISCOVERIES * accepted:
+            return low / BINS or 0.001
+    return None
+
+
 def random_thresholds(documents: DataFrame, text: str = "text") -> dict[tuple[str, int], float]:
     """The least accepted p-value per encoding and length class.
 
@@ -130,15 +144,8 @@ def random_thresholds(documents: DataFrame, text: str = "text") -> dict[tuple[st
     counts: dict[tuple[str, int], np.ndarray] = {}
     for row in bins.groupBy("encoding", "length", "bin").count().collect():
         counts.setdefault((row["encoding"], row["length"]), np.zeros(BINS))[row["bin"]] = row["count"]
-    thresholds = {}
-    for stratum, seen in counts.items():
-        per_bin = seen[BINS // 2 :].sum() / (BINS - BINS // 2)
-        for low in range(BINS):
-            accepted = seen[low:].sum()
-            if accepted and accepted - per_bin * (BINS - low) <= FALSE_DISCOVERIES * accepted:
-                thresholds[stratum] = low / BINS or 0.001
-                break
-    return thresholds
+    thresholds = {stratum: threshold(seen) for stratum, seen in counts.items()}
+    return {stratum: least for stratum, least in thresholds.items() if least is not None}
 
 
 def find_secrets(documents: DataFrame, text: str = "text", into: str = "secrets") -> DataFrame:

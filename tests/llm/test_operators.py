@@ -125,6 +125,19 @@ def test_random_tokens_need_no_digit():
     assert [p < 0.05 for _, _, _, p in secrets.random_tokens(words, [])] == [True] * 4
 
 
+def test_a_single_random_token_is_found(spark):
+    # Made-up keys with p-values below a half.
+    rng = random.Random(6)
+    keys = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=40)) for _ in range(100)]
+    key = next(k for k in keys if 0.1 < secrets.randomness(k)[1] < 0.4)
+    found = secrets.find_secrets(spark.createDataFrame([(1, f"the {key} end", None, None, 0)], DOCUMENTS)).first().secrets
+    assert [(s.kind, s.start, s.end) for s in found] == [("random", 4, 44)]
+    alone = [secrets.threshold(np.eye(secrets.BINS)[i]) for i in range(secrets.BINS)]
+    assert alone[0] is None and all(least is not None and least <= i / secrets.BINS for i, least in enumerate(alone) if i)
+    ordinary = np.array([180, 5, 4] + [0] * (secrets.BINS - 3))
+    assert secrets.threshold(ordinary) is None
+
+
 def test_near_duplicates_equal_all_pairs(spark, odd, none):
     texts = []
     for _ in range(12):
