@@ -3,8 +3,10 @@
 Overlapping eight-word windows of a text get MinHash values over word pairs.
 One shared value with a window of a template makes that template a candidate;
 with 12 values, a notice that shares half of a window's pairs is found with
-probability 1 - 0.5**12 > 0.999. A candidate counts when at least 80% of its
-five-word shingles occur in the document, compared exactly.
+probability 1 - 0.5**12 > 0.999, and a phrase of four words with 0.998. A candidate counts when
+at least 80% of its five-word shingles occur in the document, compared exactly; a phrase of four words
+is one shingle. Where all that was found of one licence also belongs to a longer
+find of another, only the other is reported: the words of an AGPL notice are no GPL notice.
 
 Texts are compared in lower case by runs of letters and digits. Null and empty
 texts hold no notice. Everything happens within the row: no shuffle and no join.
@@ -12,14 +14,66 @@ texts hold no notice. Everything happens within the row: no shuffle and no join.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costshare.llm.expressions import bind, split_words, word_runs
 from costshare.sources.tables import read_table
 
-# Notices by which works commonly name their licence.
+# Licences with the titles that follow "under the", in headings or in "SPDX-License-Identifier".
+TITLES = {
+    "AFL-3.0": ["Academic Free License version 3.0"],
+    "AGPL": ["GNU Affero General Public License"],
+    "AGPL-3.0": ["GNU Affero General Public License version 3", "GNU Affero General Public License v3.0", "GNU AGPL v3", "AGPL version 3"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License Version 2.0", "Apache 2.0 License", "Apache License v2.0"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "BSD": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "BSL-1.0": ["Boost Software License Version 1.0", "Boost Software License 1.0"],
+    "CDDL-1.0": ["Common Development and Distribution License"],
+    "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License 1.0", "Eclipse Public License version 1.0"],
+    "EPL-2.0": ["Eclipse Public License v2.0", "Eclipse Public License v. 2.0", "Eclipse Public License 2.0", "Eclipse Public License version 2.0"],
+    "EUPL-1.2": ["European Union Public Licence v1.2", "European Union Public Licence version 1.2", "EUPL version 1.2"],
+    "GFDL": ["GNU Free Documentation License"],
+    "GPL": ["GNU General Public License", "GNU GPL License"],
+    "GPL-2.0": ["GNU General Public License version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPL version 2"],
+    "GPL-3.0": ["GNU General Public License version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPL version 3"],
+    "ISC": ["ISC License"],
+    "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License"],
+    "LGPL-2.1": ["GNU Lesser General Public License version 2.1", "GNU Lesser General Public License v2.1", "GNU LGPL v2.1", "LGPL version 2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License version 3", "GNU Lesser General Public License v3.0", "GNU LGPL v3", "LGPL version 3"],
+    "MIT": ["MIT License", "Expat License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License Version 2.0", "Mozilla Public License v. 2.0"],
+    "OFL-1.1": ["SIL Open Font License Version 1.1", "SIL Open Font License 1.1"],
+    "Unlicense": ["The Unlicense"],
+    "WTFPL": ["Do What The Fuck You Want To Public License"],
+    "Zlib": ["zlib License"],
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def short_forms() -> list[tuple[str, str]]:
+    """Names of licences with the phrases that refer to them."""
+    forms = [(name, f"under the {title.removeprefix('The ')}") for name, titles in TITLES.items() for title in titles if name != "Unlicense"]
+    forms += [(name, f"under the terms of the {title.removeprefix('The ')}") for name, titles in TITLES.items() for title in titles]
+    forms += [(name, f"SPDX-License-Identifier: {name}") for name in TITLES]
+    for version in ("2.0", "2.5", "3.0", "4.0"):
+        for code, title in CREATIVE_COMMONS.items():
+            name = f"CC-{code}-{version}"
+            forms += [(name, f"under CC {code} {version}"), (name, f"Creative Commons {title} {version}"),
+                      (name, f"creativecommons.org/licenses/{code}/{version}"), (name, f"SPDX-License-Identifier: {name}")]
+    return forms
+
+
+# Notices and openings of licence texts by which works commonly name their licence.
 NOTICES = [
+    ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
@@ -34,9 +88,27 @@ NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("LGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
+    ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
+    ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    ("CC0-1.0", "SPDX-License-Identifier: CC0-1.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    *short_forms(),
 ]
 
 SHINGLE_WORDS = 5
+SHORT_WORDS = 4
 WINDOW_PAIRS = 7
 STRIDE = 4
 MIN_CONTAINMENT = 0.8
@@ -49,7 +121,12 @@ def _words(text: Column) -> Column:
 
 
 def _shingles(words: Column) -> Column:
-    return F.array_distinct(word_runs(words, SHINGLE_WORDS))
+    return F.array_distinct(F.when(F.size(words) < SHINGLE_WORDS, word_runs(words, SHORT_WORDS)).otherwise(word_runs(words, SHINGLE_WORDS)))
+
+
+def _runs(words: Column) -> Column:
+    """Shingles of both lengths."""
+    return F.array_distinct(F.concat(word_runs(words, SHORT_WORDS), word_runs(words, SHINGLE_WORDS)))
 
 
 def _window_keys(pairs: Column, starts: Column) -> Column:
@@ -77,27 +154,32 @@ def find_licenses(
     templates = (
         documents.sparkSession.createDataFrame(notices, "name string, notice string")
         .select(
-            "name", pairs.alias("pairs"), _shingles(_words(F.col("notice"))).alias("shingles"),
+            "name", pairs.alias("pairs"), _shingles(_words(F.col("notice"))).alias("shingles"), _runs(_words(F.col("notice"))).alias("runs"),
             F.array_distinct(_window_keys(pairs, F.sequence(F.lit(0), F.greatest(F.size(pairs) - WINDOW_PAIRS, F.lit(0))))).alias("keys"),
         )
         .collect()
     )
     known_pairs = sorted({h for t in templates for h in t["pairs"]})
     known_keys = sorted({k for t in templates for k in t["keys"]})
+    kind = "array<struct<name:string,keys:array<bigint>,shingles:array<bigint>,runs:array<bigint>>>"
+    listed = F.from_json(F.lit(json.dumps([{k: t[k] for k in ("name", "keys", "shingles", "runs")} for t in templates])), kind)
 
     def matches(words: Column) -> Column:
         keys = bind(word_runs(words, 2), lambda found: _window_keys(found, _starts_near(found, known_pairs)))
         hits = F.filter(keys, lambda k: k.isin(known_keys))
 
         def verified(hits: Column) -> Column:
-            return F.when(F.size(hits) > 0, bind(_shingles(words), lambda shingles: F.array_compact(F.array(*[
-                F.when(
-                    F.arrays_overlap(hits, F.lit(t["keys"]))
-                    & (F.size(F.array_intersect(F.lit(t["shingles"]), shingles)) >= MIN_CONTAINMENT * len(t["shingles"])),
-                    F.lit(t["name"]),
-                )
-                for t in templates
-            ])))).otherwise(F.expr("cast(array() as array<string>)"))
+            def found(runs: Column) -> Column:
+                held = F.filter(listed, lambda t: F.arrays_overlap(hits, t["keys"]) & (
+                    F.size(F.array_intersect(t["shingles"], runs)) >= MIN_CONTAINMENT * F.size(t["shingles"])
+                ))
+                return F.transform(held, lambda t: F.struct(t["name"].alias("name"), F.array_intersect(t["runs"], runs).alias("runs")))
+
+            def best(held: Column) -> Column:
+                inside = lambda t, u: (t["name"] != u["name"]) & (F.size(t["runs"]) < F.size(u["runs"])) & (F.size(F.array_except(t["runs"], u["runs"])) == 0)
+                return F.transform(F.filter(held, lambda t: ~F.exists(held, lambda u: inside(t, u))), lambda t: t["name"])
+
+            return F.when(F.size(hits) > 0, bind(bind(_runs(words), found), best)).otherwise(F.expr("cast(array() as array<string>)"))
 
         return F.sort_array(F.array_distinct(bind(hits, verified)))
 

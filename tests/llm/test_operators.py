@@ -65,6 +65,20 @@ def test_licences_are_found_inside_prose(spark, odd, none):
     assert licenses.find_licenses(odd).where("size(licenses) > 0").count() == 0 and licenses.find_licenses(none).count() == 0
 
 
+def test_common_licences_are_told_apart(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    cases = [
+        ("Licensed under the MIT License", ["MIT"]), (gnu.format("Affero "), ["AGPL"]), (gnu.format(""), ["GPL"]), (gnu.format("Lesser "), ["LGPL"]),
+        (gnu.format("") + " and " + gnu.format("Affero "), ["AGPL", "GPL"]), ("Shared under CC BY-NC-SA 4.0", ["CC-BY-NC-SA-4.0"]),
+        ("Shared under CC BY-ND 4.0", ["CC-BY-ND-4.0"]), ("Licensed under CC0 1.0", ["CC0-1.0"]), ("SPDX-License-Identifier: MIT", ["MIT"]),
+        ("made available under the Eclipse Public License 2.0", ["EPL-2.0"]), ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("Released under the GNU General Public License, version 3.", ["GPL-3.0"]),
+    ]
+    rows = [(i, f"{prose(20)} {notice} {prose(20)}", None, None, 0) for i, (notice, _) in enumerate(cases)]
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert [found[i] for i in range(len(cases))] == [names for _, names in cases]
+
+
 def test_bpe_equals_the_tokenizers_library(odd):
     from tokenizers import Tokenizer
 
