@@ -1,6 +1,6 @@
 """Which tokens of two tokenizers cover the same bytes of a text.
 
-Tokenizer A is a byte-level BPE of the ``tokenizers`` library, tokenizer B a
+Tokenizer A is a byte-level BPE in a ``tokenizers`` file, tokenizer B a
 ``sentencepiece`` model that puts a space before the text; A is given the same
 space. Each side becomes a sparse token-byte incidence matrix in compressed
 rows. The product A.B^T, built row by row from the rows of B^T that A's bytes
@@ -15,6 +15,7 @@ no links. Repeated rows are aligned as often as they occur.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -22,10 +23,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from costshare.llm.byte_bpe import PATTERN
 from costshare.llm.expressions import free_name
 from costshare.session import new_run_dir
 from costshare.sources.tables import read_table, write_table
@@ -97,20 +99,31 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b if b in plain else next(others)): b for b in range(256)}
 
 
+def read_byte_vocabulary(path: str) -> dict[bytes, int]:
+    """Ids by token of a byte-level BPE file, special tokens left out.
+
+    The ids must grow with the order of the merges, so that they can serve as ranks.
+    """
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    ids, letters = spec["model"]["vocab"], _byte_letters()
+    pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
+    merged = [ids[a + b] for a, b in pairs]
+    if merged != sorted(merged):
+        raise ValueError(f"the ids in {path} are not in the order of its merges")
+    special = {t["content"] for t in spec["added_tokens"]}
+    return {bytes(map(letters.__getitem__, t)): i for t, i in ids.items() if t not in special}
+
+
 class Aligner:
     """Aligns texts between the two vocabulary files."""
 
     def __init__(self, byte_path: str, piece_path: str):
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_file(byte_path)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
+        ranks = read_byte_vocabulary(byte_path)
+        self.a = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_path)
-        letters = _byte_letters()
-        spelled = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.a_bytes = pa.array([bytes(letters.get(c, 0) for c in t) for t in spelled], pa.binary())
+        by_id = {i: t for t, i in ranks.items()}
+        self.a_bytes = pa.array([by_id.get(i, b"") for i in range(max(by_id) + 1)], pa.binary())
         piece = lambda i: bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
         self.b_bytes = pa.array([piece(i) for i in range(self.b.get_piece_size())], pa.binary())
         # Every id as decimal text with each sign that can follow it.
@@ -119,7 +132,7 @@ class Aligner:
 
     def _tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of both sides by text; none where the tokens do not spell the text."""
-        side_a = [np.array(e.ids, np.int32) for e in self.a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+        side_a = [np.array(self.a.encode_ordinary(f" {t}"), np.int32) for t in texts]
         side_b = [np.array(ids, np.int32) for ids in self.b.encode(texts, num_threads=1)]
         for n, text in enumerate(texts):
             data = pa.py_buffer(f" {text}".encode())

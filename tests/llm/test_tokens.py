@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from costshare.llm import alignment, byte_bpe
 
@@ -65,10 +65,10 @@ def test_sparse_products_equal_dense_ones():
         assert turned.starts.tolist() == sparse(a.T).starts.tolist() and turned.columns.tolist() == sparse(a.T).columns.tolist()
 
 
-def walk(aligner, text):
+def walk(aligner, library, text):
     """Groups and linked ids of one text, found by walking along both token lists."""
     sides = []
-    for table, ids in ((aligner.a_bytes, aligner.a.encode(f" {text}", add_special_tokens=False).ids), (aligner.b_bytes, aligner.b.encode(text or ""))):
+    for table, ids in ((aligner.a_bytes, library.encode(f" {text}", add_special_tokens=False).ids), (aligner.b_bytes, aligner.b.encode(text or ""))):
         spelled = [table[i].as_py() for i in ids]
         if not text or b"".join(spelled) != f" {text}".encode():
             return [], []
@@ -89,7 +89,9 @@ def walk(aligner, text):
 def test_alignment_equals_a_walk_along_both_token_lists(odd):
     folder = os.environ["TOKENIZER_DIR"]
     aligner = alignment.Aligner(f"{folder}/{alignment.BYTE_VOCABULARY}", f"{folder}/{alignment.PIECE_VOCABULARY}")
-    expected = {i: walk(aligner, t) for i, t in enumerate(TEXTS)}
+    library = Tokenizer.from_file(f"{folder}/{alignment.BYTE_VOCABULARY}")
+    library.encode_special_tokens = True
+    expected = {i: walk(aligner, library, t) for i, t in enumerate(TEXTS)}
     assert not expected[6][0] and expected[5][0]
     counts = Counter(link for _, links in expected.values() for link in links)
     most = {b: max(n for (_, other), n in counts.items() if other == b) for _, b in counts}
