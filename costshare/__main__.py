@@ -1,13 +1,17 @@
 """Command line: run the allocation jobs.
 
-    python -m costshare allocate   --tables DIR --out DIR
-    python -m costshare allocate-files --billing DIR --rules DIR --out DIR
+    python -m costshare allocate   --tables DIR --out DIR [--csv]
+    python -m costshare allocate-files --billing DIR --rules DIR --out DIR [--csv]
     python -m costshare stream     --billing DIR --rules DIR --state DIR [--files-per-batch N] [--buckets N]
-                                   [--max-file-age 3650d]
+                                   [--max-file-age 3650d] [--seconds N] [--csv]
     python -m costshare workbooks  --uploads DIR --out DIR
     python -m costshare uploads    --uploads DIR --state DIR [--buckets N]
     python -m costshare report NAME --tables DIR --out DIR
 
+``--csv`` stores the allocation report as CSV files with a header instead of
+Parquet; ``stream`` stores both. With ``--seconds`` the streams wait for new
+files until that time is over.
+
 Under ``spark-submit`` the session comes from the submit settings; otherwise
 a local session is started.
 """
@@ -16,12 +20,12 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from costshare.operators.allocation import cost_allocation
-from costshare.plans import allocation, billing, quality, reports, rules, workbooks
+from costshare.plans import allocation, billing, chargeback, quality, reports, rules, workbooks
 from costshare.session import build_session
-from costshare.sources.csv import read_billing_files, read_rule_files
+from costshare.sources.csv import read_billing_files, read_rule_files, write_csv
 from costshare.sources.tables import write_table
 
 REPORTS = {
@@ -32,6 +36,13 @@ REPORTS = {
     "monthly_project_cost": allocation.monthly_project_cost,
     "monthly_value_stream_cost": allocation.monthly_value_stream_cost,
     "rule_coverage_gaps": allocation.rule_coverage_gaps,
+    "allocation_by_rules_in_force": chargeback.allocation_by_rules_in_force,
+    "chargeback_in_cents": chargeback.chargeback_in_cents,
+    "billing_cost_trace": chargeback.billing_cost_trace,
+    "project_cost_forecast": chargeback.project_cost_forecast,
+    "cost_change_drivers": chargeback.cost_change_drivers,
+    "monthly_cost_adjustments": chargeback.monthly_cost_adjustments,
+    "outdated_rules": chargeback.outdated_rules,
     "cost_conservation_check": allocation.cost_conservation_check,
     "unallocated_cost": allocation.unallocated_cost,
     "unbilled_rules": allocation.unbilled_rules,
@@ -65,6 +76,13 @@ def _session() -> SparkSession:
     return active if active is not None else build_session()
 
 
+def _store_report(report: DataFrame, path: str, as_csv: bool) -> None:
+    if as_csv:
+        write_csv(report, path)
+    else:
+        write_table(report, path)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="costshare", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
@@ -82,6 +100,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--files-per-batch", type=int, default=None)
     p.add_argument("--buckets", type=int, default=64)
     p.add_argument("--max-file-age", default=None, help='admit old files, e.g. "3650d" for a backfill')
+    p.add_argument("--seconds", type=float, default=None, help="run for this long instead of until the present files are consumed")
     p = sub.add_parser("workbooks", help="route and land the sheets of a folder of .xlsx uploads")
     p.add_argument("--uploads", required=True)
     p.add_argument("--out", required=True)
@@ -93,20 +112,27 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("name", choices=sorted(REPORTS))
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
+    for name in ("allocate", "allocate-files", "stream"):
+        sub.choices[name].add_argument("--csv", action="store_true", help="store the report as CSV with a header")
     args = parser.parse_args(argv)
 
     spark = _session()
     if args.command == "allocate":
-        write_table(allocation.allocation_report(spark, args.tables), args.out)
+        _store_report(allocation.allocation_report(spark, args.tables), args.out, args.csv)
     elif args.command == "allocate-files":
         report = cost_allocation(read_billing_files(spark, args.billing), read_rule_files(spark, args.rules))
-        write_table(report, args.out)
+        _store_report(report, args.out, args.csv)
     elif args.command == "stream":
-        from costshare.streaming.jobs import stream_cost_allocation
-
-        stream_cost_allocation(
-            spark, args.billing, args.rules, args.state, args.files_per_batch, args.buckets, args.max_file_age
-        )
+        from costshare.streaming.jobs import stream_cost_allocation, timed_stream_allocation
+
+        folders = (spark, args.billing, args.rules, args.state)
+        limits = (args.files_per_batch, args.buckets, args.max_file_age)
+        if args.seconds is None:
+            report = stream_cost_allocation(*folders, *limits)
+        else:
+            report = timed_stream_allocation(*folders, args.seconds, *limits).report
+        if args.csv:
+            write_csv(report, f"{args.state}/report-csv")
     elif args.command == "workbooks":
         files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(args.uploads)
         workbooks.ingest_uploads(files, args.out)
