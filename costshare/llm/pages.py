@@ -26,10 +26,13 @@ from costshare.llm.trees import BoostedTrees
 from costshare.sources.tables import read_table
 
 INLINE = set(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    # Formulas are read as part of their paragraph.
+    "math semantics annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts "
+    "mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("script style template noscript head title svg math canvas iframe object audio video select datalist".split())
+UNSEEN = set("script style template noscript head title svg canvas iframe object audio video select datalist".split())
 # An open element of the first kind ends where one of the second begins, unless one of the third lies between.
 ENDS = [
     ({"p"}, set("address article aside blockquote center details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()), {"table", "button"}),

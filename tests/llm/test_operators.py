@@ -225,6 +225,10 @@ def test_page_text_leaves_out_what_surrounds_the_article():
     assert pages.main_text(html, model) == (
         "Tea & milk\n\nFirst bold part of a text that is long enough to be read.\n\nSecond part, which goes on for a while as well."
     )
+    formula = "<math><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></math>"
+    assert pages.main_text(f"<article><p>The famous formula {formula} is read as a part of the sentence around it.</p></article>", model) == (
+        "The famous formula E=mc2 is read as a part of the sentence around it."
+    )
     assert pages.main_texts([None, "", "<p>", "<"], model) == ["", "", "", "<"]
     rng = random.Random(77)
     right = blocks = 0
