@@ -47,3 +47,15 @@ def test_stream_and_workbooks_commands(spark, tmp_dir):
     sheets = spark.read.parquet(f"{tmp_dir}/feeds/sheets").collect()
     assert len(sheets) == 6 and all(r.error is None for r in sheets)
     assert spark.read.parquet(f"{tmp_dir}/feeds/rejects").count() == 0
+
+
+def test_report_as_csv_with_a_header(spark, tmp_dir):
+    for b in (0, 1):
+        fx.write_billing_batch(f"{tmp_dir}/billing", b)
+        fx.write_rule_batch(f"{tmp_dir}/rules", b)
+    folders = ["--billing", f"{tmp_dir}/billing", "--rules", f"{tmp_dir}/rules"]
+    main(["allocate-files", *folders, "--out", f"{tmp_dir}/out", "--csv"])
+    main(["stream", *folders, "--state", f"{tmp_dir}/state", "--buckets", "2", "--seconds", "20", "--csv"])
+    for path in (f"{tmp_dir}/out", f"{tmp_dir}/state/report-csv"):
+        rows = spark.read.csv(path, header=True)
+        assert rows.columns[-2:] == ["TotalBilling", "Allocation"] and rows.count() == len(fx.EXPECTED_ALLOCATION)
