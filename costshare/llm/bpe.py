@@ -8,34 +8,35 @@ memory; other words are merged exactly. Null text is encoded as empty text.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-import regex
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import NFC, Lowercase
+from tokenizers.pre_tokenizers import Split
 
 from costshare.llm.lexicon import Lexicon, compile_lexicon
 from costshare.session import new_run_dir
-from costshare.sources.tables import read_table
+from costshare.sources.tables import read_table, write_table
 
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 20_000
 CACHED_WORDS = 200_000
 CHUNK = 500  # texts held as tokens at a time
-SHORT_WORD = 200
-ID_BITS = 24
-ID_MASK = (1 << ID_BITS) - 1
-NO_MERGE = 1 << 62
-GONE = -1
+WORD_END = " "  # stands for </w> where words are merged, as no word holds white space
+LAST_LETTER = 0x40000  # no letters, numbers or spaces are assigned above
+RARE_SIGN = re.compile("[\U00010000-\U0010ffff]")
 
 
 def vocabulary_path() -> str:
@@ -49,6 +50,54 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+def _as_class(signs: Iterable[int]) -> str:
+    """Ascending code points as ranges of a character class."""
+    runs = [[-2, -2]]
+    for c in signs:
+        if c == runs[-1][1] + 1:
+            runs[-1][1] = c
+        else:
+            runs.append([c, c])
+    return "".join(f"\\U{first:08x}-\\U{last:08x}" for first, last in runs[1:])
+
+
+@cache
+def _members(kind: str) -> list[int]:
+    """The code points that the ``tokenizers`` library counts as ``kind``; libraries differ in the newest letters."""
+    signs = "".join(map(chr, chain(range(0xD800), range(0xE000, LAST_LETTER))))
+    runs = Split(Regex(kind + "+"), "removed", invert=True).pre_tokenize_str(signs)
+    return [ord(c) for run, _ in runs for c in run]
+
+
+@cache
+def _word_patterns(pattern: str) -> tuple[Callable, ...]:
+    """``findall`` of the pattern for any text, for texts without rare signs and for lower-case ASCII, each quicker than the last.
+
+    The fourth is the search for signs that are newer than Python's Unicode tables.
+    """
+    spell = lambda space, letters, numbers: re.compile(pattern.replace(r"\s", space).replace(r"\p{L}", letters).replace(r"\p{N}", numbers)).findall
+    spaces, letters, numbers = map(_members, (r"\s", r"\p{L}", r"\p{N}"))
+    common = lambda signs: _as_class(c for c in signs if c <= 0xFFFF)
+    new = [c for c in range(LAST_LETTER) if unicodedata.category(chr(c)) == "Cn"]
+    return (
+        spell(_as_class(spaces), _as_class(letters), _as_class(numbers)), spell(_as_class(spaces), common(letters), common(numbers)),
+        spell(r"\x09-\x0d\x20", "a-z", "0-9"), re.compile(f"[{_as_class(new)}]").search,
+    )
+
+
+def _merge_ranks(vocabulary: dict[str, int], merges: list[tuple[str, str]]) -> tuple[tiktoken.Encoding, list[int]]:
+    """The merges as ranks of byte strings, and the token id of each rank.
+
+    Joining a word's last byte with its end comes first, as the vocabulary starts from such letters.
+    """
+    letters = _byte_letters()
+    byte_of = {letter: bytes([b]) for b, letter in enumerate(letters)}
+    tokens = [f"{letter}</w>" for letter in letters] + letters + [a + b for a, b in merges]
+    spelled = lambda t: b"".join(map(byte_of.__getitem__, t.removesuffix("</w>"))) + WORD_END.encode() * t.endswith("</w>")
+    ranks = {spelled(t): rank for rank, t in enumerate(tokens)}
+    return tiktoken.Encoding("words", pat_str=f"[^{WORD_END}]+{WORD_END}", mergeable_ranks=ranks, special_tokens={}), [vocabulary[t] for t in tokens]
+
+
 class KnownWords(dict):
     """Ids by word; a missing word is encoded once, and a full table starts anew."""
 
@@ -70,62 +119,18 @@ class WordEncoder:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.vocabulary = spec["model"]["vocab"]
-        # Two neighbouring ids, as one number, to the rank of their merge and the merged id, as one number too.
-        ids = self.vocabulary
-        self.merges = {ids[a] << ID_BITS | ids[b]: rank << ID_BITS | ids[a + b] for rank, (a, b) in enumerate(spec["model"]["merges"])}
+        self.merges, self.ids = _merge_ranks(self.vocabulary, spec["model"]["merges"])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in (self.vocabulary | self.special).items()}
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.find_words = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")).findall
-        # The same pattern for lower-case ASCII text, where it is quicker.
-        plain = pattern.replace(r"\s", r"\x09-\x0d\x20").replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9")
-        self.find_plain_words = re.compile(plain).findall
-        self.find_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.letters = [ids[letter] for letter in _byte_letters()]
-        self.last_letters = [ids[f"{letter}</w>"] for letter in _byte_letters()]
+        self.find_words, self.find_common_words, self.find_plain_words, self.has_new_signs = _word_patterns(pattern)
+        self.find_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.lexicon = lexicon
         self.known = KnownWords(self.word_ids)
 
     def merge(self, word: str) -> tuple[int, ...]:
         """Ids of one word by applying the merges: best rank first, leftmost first."""
-        data = word.encode()
-        parts = [self.letters[b] for b in data]
-        parts[-1] = self.last_letters[data[-1]]
-        if len(parts) > SHORT_WORD:
-            return self._merge_long(parts)
-        merge = self.merges.get
-        found = [merge(a << ID_BITS | b, NO_MERGE) for a, b in zip(parts, parts[1:])]
-        while found and (best := min(found)) < NO_MERGE:
-            at = found.index(best)
-            parts[at] = new = best & ID_MASK
-            del parts[at + 1], found[at]
-            if at:
-                found[at - 1] = merge(parts[at - 1] << ID_BITS | new, NO_MERGE)
-            if at < len(found):
-                found[at] = merge(new << ID_BITS | parts[at + 1], NO_MERGE)
-        return tuple(parts)
-
-    def _merge_long(self, parts: list[int]) -> tuple[int, ...]:
-        """The same merges with the pairs on a heap, so that endless runs of one sign stay cheap."""
-        after = [*range(1, len(parts)), -1]
-        before = [*range(-1, len(parts) - 1)]
-        joined = [a << ID_BITS | b for a, b in zip(parts, parts[1:])]
-        pairs = [(self.merges[pair], i, pair) for i, pair in enumerate(joined) if pair in self.merges]
-        heapq.heapify(pairs)
-        while pairs:
-            best, at, pair = heapq.heappop(pairs)
-            right = after[at]
-            if right < 0 or parts[at] << ID_BITS | parts[right] != pair:
-                continue
-            parts[at], parts[right] = best & ID_MASK, GONE
-            after[at] = after[right]
-            after[right] = -1
-            if after[at] >= 0:
-                before[after[at]] = at
-            for left, i in ((before[at], at), (at, after[at])):
-                if left >= 0 and i >= 0 and (new := parts[left] << ID_BITS | parts[i]) in self.merges:
-                    heapq.heappush(pairs, (self.merges[new], left, new))
-        return tuple([p for p in parts if p != GONE])
+        return tuple([self.ids[rank] for rank in self.merges.encode_ordinary(word + WORD_END)])
 
     def word_ids(self, word: str) -> tuple[int, ...]:
         """Ids of one word, from the lexicon where it has the word."""
@@ -144,7 +149,11 @@ class WordEncoder:
                 found = self.find_plain_words(piece.lower())
             else:
                 # Letters are lowered one by one, so a final sigma stays an ordinary one.
-                found = self.find_words(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower())
+                if self.has_new_signs(piece):
+                    piece = Lowercase().normalize_str(NFC().normalize_str(piece))
+                else:
+                    piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
+                found = (self.find_words if RARE_SIGN.search(piece) else self.find_common_words)(piece)
             out += map(self.known.__getitem__, found)
         return out
 
@@ -165,7 +174,8 @@ def frequent_words(documents: DataFrame, text: str = "text", limit: int = LEXICO
     """The most frequent words over all documents; at most ``limit``, which bounds the lexicon."""
     words = documents.select(F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word"))
     top = words.where("word != ''").groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit)
-    return [row["word"] for row in top.collect()]
+    # Stored first, so that the best of all partitions are found in a task and only ``limit`` words reach the driver.
+    return [row["word"] for row in write_table(top.select("word"), new_run_dir(documents.sparkSession, "frequent-words")).collect()]
 
 
 def ship_lexicon(spark: SparkSession, words: list[str], path: str) -> str:
