@@ -124,9 +124,10 @@ def _shingles(words: Column) -> Column:
     return F.array_distinct(F.when(F.size(words) < SHINGLE_WORDS, word_runs(words, SHORT_WORDS)).otherwise(word_runs(words, SHINGLE_WORDS)))
 
 
-def _runs(words: Column) -> Column:
-    """Shingles of both lengths."""
-    return F.array_distinct(F.concat(word_runs(words, SHORT_WORDS), word_runs(words, SHINGLE_WORDS)))
+def _runs(words: Column, known: list[int] | None = None) -> Column:
+    """Shingles of both lengths, or only the ``known`` ones among them."""
+    runs = F.concat(word_runs(words, SHORT_WORDS), word_runs(words, SHINGLE_WORDS))
+    return F.array_distinct(runs if known is None else F.filter(runs, lambda r: r.isin(known)))
 
 
 def _window_keys(pairs: Column, starts: Column) -> Column:
@@ -161,6 +162,7 @@ def find_licenses(
     )
     known_pairs = sorted({h for t in templates for h in t["pairs"]})
     known_keys = sorted({k for t in templates for k in t["keys"]})
+    known_runs = sorted({r for t in templates for r in t["runs"]})
     kind = "array<struct<name:string,keys:array<bigint>,shingles:array<bigint>,runs:array<bigint>>>"
     listed = F.from_json(F.lit(json.dumps([{k: t[k] for k in ("name", "keys", "shingles", "runs")} for t in templates])), kind)
 
@@ -170,7 +172,7 @@ def find_licenses(
 
         def verified(hits: Column) -> Column:
             def found(runs: Column) -> Column:
-                held = F.filter(listed, lambda t: F.arrays_overlap(hits, t["keys"]) & (
+                held = F.filter(F.when(F.size(runs) > 0, listed), lambda t: F.arrays_overlap(hits, t["keys"]) & (
                     F.size(F.array_intersect(t["shingles"], runs)) >= MIN_CONTAINMENT * F.size(t["shingles"])
                 ))
                 return F.transform(held, lambda t: F.struct(t["name"].alias("name"), F.array_intersect(t["runs"], runs).alias("runs")))
@@ -179,7 +181,9 @@ def find_licenses(
                 inside = lambda t, u: (t["name"] != u["name"]) & (F.size(t["runs"]) < F.size(u["runs"])) & (F.size(F.array_except(t["runs"], u["runs"])) == 0)
                 return F.transform(F.filter(held, lambda t: ~F.exists(held, lambda u: inside(t, u))), lambda t: t["name"])
 
-            return F.when(F.size(hits) > 0, bind(bind(_runs(words), found), best)).otherwise(F.expr("cast(array() as array<string>)"))
+            # Most candidates share a common word pair only; no shingle of a template is left of them.
+            names = F.when(F.size(hits) > 0, bind(bind(_runs(words, known_runs), found), best))
+            return F.coalesce(names, F.expr("cast(array() as array<string>)"))
 
         return F.sort_array(F.array_distinct(bind(hits, verified)))
 
