@@ -3,9 +3,9 @@
 Pieces above a third of the capacity are matched first: longest first, each
 with the longest other one that still fits, at most two to a sequence. Shorter
 pieces then go, longest first, to the sequence they fill best. Pieces are dealt at random to
-groups of a fixed expected size, so packing scales out; the sequences that a
+groups that fill a fixed number of sequences, so packing scales out; the sequences that a
 group leaves part empty are opened again and packed together in fewer groups,
-until one group is left or nothing is gained.
+until one group is left or a round saves less than one sequence in a thousand.
 
 Null and empty texts give one piece that holds only the end token.
 """
@@ -27,7 +27,8 @@ from costshare.sources.tables import read_table, write_table
 
 CAPACITY = 4096
 END_TOKEN = 1
-GROUP_PIECES = 2048
+GROUP_SEQUENCES = 128
+LEAST_SAVING = 0.001
 
 
 def pack(lengths: list[int], capacity: int = CAPACITY) -> list[list[int]]:
@@ -115,17 +116,20 @@ def pack_documents(
     spark = documents.sparkSession
     keep = lambda df: write_table(df, new_run_dir(spark, "packing"))
     pieces = keep(token_pieces(documents, key, text, capacity, path or vocabulary_path()))
-    n, level, done = pieces.count(), 0, []
+    sequences = F.count_if(F.col("offset") == 0)
+    tokens, before, level, done = pieces.agg(F.sum("length")).first()[0] or 0, float("inf"), 0, []
     while True:
-        groups = -(-n // GROUP_PIECES) or 1
+        groups = -(-tokens // (GROUP_SEQUENCES * capacity)) or 1
         packed = keep(_pack_groups(pieces, groups, level, capacity))
         loose = packed.where(F.col("room") * 50 > capacity)
-        left = loose.count() if groups > 1 else 0
-        if not 0 < left <= n // 2:
+        if groups == 1 or packed.agg(sequences).first()[0] > (1 - LEAST_SAVING) * before:
             done.append(packed)
             break
         done.append(packed.where(F.col("room") * 50 <= capacity))
-        pieces, n, level = loose, left, level + 1
+        left = loose.agg(sequences.alias("n"), F.sum("length").alias("tokens")).first()
+        if not left["n"]:
+            break
+        pieces, tokens, before, level = loose, left["tokens"], left["n"], level + 1
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
