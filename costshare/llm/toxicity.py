@@ -244,11 +244,15 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 300, batch: int = 10
 def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS, chars: int = TRAINING_CHARS) -> pd.DataFrame:
     """At most ``limit`` labelled texts of at most ``chars`` code points, both bounds on what training reads.
 
-    The sample is the same on every run: the rows with the smallest hashes of text.
+    The sample is the same on every run: the texts with the smallest hashes. A repeated text counts
+    once, as toxic if any of its labels says so.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = documents.join(known, "doc_id").where(F.length("text").between(1, chars)).select("text", "toxic")
-    return rows.orderBy(F.xxhash64("text"), "toxic").limit(limit).toPandas()
+    rows = documents.join(known, "doc_id").where(F.length("text").between(1, chars)).select(F.xxhash64("text").alias("hash"), "text", "toxic")
+    # The last hash is found in tasks, so no more than the sample itself reaches the driver.
+    last = rows.select("hash").distinct().orderBy("hash").limit(limit).agg(F.max("hash")).first()[0]
+    chosen = rows.where(F.col("hash") <= last).groupBy("hash").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic"))
+    return chosen.toPandas().sort_values("hash", ignore_index=True)[["text", "toxic"]]
 
 
 def score_toxicity(documents: DataFrame, network: ToxicityNetwork, text: str = "text", into: str = "toxicity") -> DataFrame:
