@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costshare.llm.components import connected_components
+from costshare.llm.expressions import free_name
 from costshare.session import new_run_dir
 from costshare.sources.tables import read_table, write_table
 
@@ -261,10 +262,17 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     )
 
 
-def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` with only the first document of each near-duplicate class; rows with a null key stay."""
-    extra = near_duplicates(documents, key, text).where(F.col(key) != F.col("class_id")).select(key)
-    return documents.join(extra, key, "left_anti")
+def drop_near_duplicates(documents: DataFrame, text: str = "text") -> DataFrame:
+    """``documents`` with only the first row of each near-duplicate class.
+
+    Rows are compared one by one, whatever their other columns hold: repeated rows
+    leave one, and different texts under one id are judged apart. Rows without words stay.
+    """
+    row = free_name(documents, "_row")
+    # Stored, so that every later read sees the same numbers.
+    numbered = write_table(documents.withColumn(row, F.monotonically_increasing_id()), new_run_dir(documents.sparkSession, "numbered"))
+    extra = near_duplicates(numbered, row, text).where(F.col(row) != F.col("class_id")).select(row)
+    return numbered.join(extra, row, "left_anti").drop(row)
 
 
 def near_duplicate_join(spark: SparkSession, tables_dir: str) -> DataFrame:
