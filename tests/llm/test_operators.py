@@ -88,6 +88,25 @@ def test_bpe_equals_the_tokenizers_library(odd):
         assert r.ids == ids and r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_newest_letters_are_split_as_the_library_does():
+    from tokenizers import Tokenizer
+
+    library, own = Tokenizer.from_file(bpe.vocabulary_path()), bpe.WordEncoder(bpe.vocabulary_path())
+    for c in [*range(0x1C80, 0x1C90), *range(0xA7C0, 0xA7E0), *range(0x10D40, 0x10D90), *range(0x16EA0, 0x16EC0), 0x3A3, 0x130, 0x323B0]:
+        text = f"a{chr(c)}1{chr(c)}b'S"
+        assert own.encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
+def test_labelled_sample_is_bounded_and_counts_repeated_texts_once(spark, odd):
+    rows = [(i, f"text {i % 40}", "en", "a", 0) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i == 7)) for i in range(400)] + [(None, 1), (8, None)], "doc_id long, toxic int")
+    sample = toxicity.labelled_sample(spark.createDataFrame(rows, DOCUMENTS), labels, limit=30)
+    whole = toxicity.labelled_sample(spark.createDataFrame(rows, DOCUMENTS), labels, limit=99)
+    assert len(sample) == 30 and sample["text"].is_unique and whole["text"][:30].tolist() == sample["text"].tolist()
+    assert whole["text"][whole["toxic"] == 1].tolist() == ["text 7"] and len(whole) == 40
+    assert toxicity.labelled_sample(odd, labels.limit(0)).empty
+
+
 def test_lexicon_gives_ids_of_its_words_only(tmp_dir):
     entries = {prose(1): [i, i + 1] for i in range(500)} | {"é": [7], "éa": []}
     with open(f"{tmp_dir}/words", "wb") as f:
@@ -114,6 +133,13 @@ def test_packing_fills_sequences_without_gaps(odd, none):
     assert {r.doc_id for r in rows} == {None, *range(1, 9)} and packing.pack_documents(none).count() == 0
 
 
+def test_short_texts_of_many_groups_fill_whole_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_SEQUENCES", 2)
+    empty = spark.range(1000).selectExpr("id as doc_id", "if(id % 2 = 0, '', null) as text")
+    places = packing.pack_documents(empty, capacity=64).groupBy("sequence_id").count().collect()
+    assert len(places) == 16 and max(r["count"] for r in places) == 64
+
+
 def test_secrets_and_their_spans(spark, odd, none):
     # Made-up credentials.
     random_text = "".join(random.Random(1).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=40))
@@ -161,7 +187,14 @@ def test_near_duplicates_equal_all_pairs(spark, odd, none):
     assert got == {i: i if i % 4 in (0, 3) else i - i % 4 for i in range(len(texts))}
     classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(odd).collect()}
     assert classes == {i: 4 if i == 5 else i for i in range(1, 9)}
-    assert near_duplicates.drop_near_duplicates(odd).count() == odd.count() - 2 and near_duplicates.near_duplicates(none).count() == 0
+    assert near_duplicates.drop_near_duplicates(odd).count() == odd.count() - 3 and near_duplicates.near_duplicates(none).count() == 0
+
+
+def test_texts_under_one_id_are_judged_apart(spark):
+    first, second = prose(80), prose(80)
+    rows = [(1, first, "en", "a", 0), (2, first, "en", "a", 0), (2, second, "en", "a", 0), (2, second, "en", "a", 0), (None, second, None, None, 0)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, DOCUMENTS).coalesce(1)).collect()
+    assert sorted((r.doc_id, r.text == first) for r in kept) == [(1, True), (2, False)]
 
 
 def test_large_families_of_near_copies_equal_all_pairs(spark, monkeypatch):
